@@ -45,7 +45,7 @@ ROUTE_INVALID = "invalid"
 
 def _digits_as(text: Column, type_name: str) -> Column:
     """A JSON integer, or a string of ASCII digits, as a number; else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(type_name))
 
 
 def header_value(header: Column, name: str) -> Column:
