@@ -254,7 +254,7 @@ TOP_USER_AGENTS_DAILY = DECODED_HTTP_RECORDS + """
 SELECT day, CAST(rank AS INTEGER) AS rank, user_agent, requests, share FROM ranked WHERE rank <= 10
 """
 
-REFERER_LINK_COUNTS = DECODED_HTTP_RECORDS + """
+REFERER_LINK_COUNTS = DECODED_HTTP_RECORDS + r"""
 , links AS (
   SELECT split_part(regexp_replace(referer, '^https?://[^/]*', ''), '?', 1) AS from_url, url AS to_url
   FROM requests WHERE referer IS NOT NULL AND url IS NOT NULL
