@@ -1,3 +1,30 @@
-"""Reference SQL (DuckDB dialect) for the sales jobs."""
+"""Reference SQL (DuckDB dialect) for the sales jobs of
+:mod:`trafficlens.plans.sales`."""
 
-ORACLES: dict[str, str] = {}
+_SALES = """
+WITH s AS (
+  SELECT category, price, TRY_CAST(price AS DECIMAL(18, 6)) AS amount, ts,
+         CAST(ts + INTERVAL 8 HOUR AS DATE) AS day
+  FROM product_sales WHERE category IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+)
+"""
+
+DAILY_CATEGORY_TOTALS = _SALES + """
+SELECT category, day, CAST(round(sum(amount), 2) AS DECIMAL(28, 2)) AS total,
+       count(*) FILTER (WHERE price > 0) AS sales, count(*) FILTER (WHERE price < 0) AS refunds,
+       count(*) FILTER (WHERE price = 0) AS zero_price
+FROM s GROUP BY ALL
+"""
+
+HOURLY_CATEGORY_RANK = _SALES + """
+, t AS (SELECT date_trunc('hour', ts) AS hour, category,
+               CAST(round(sum(amount), 2) AS DECIMAL(28, 2)) AS total FROM s GROUP BY ALL)
+SELECT hour, category, total,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY total DESC, category) AS INTEGER) AS rank
+FROM t
+"""
+
+ORACLES = {
+    "daily_category_totals": DAILY_CATEGORY_TOTALS,
+    "hourly_category_rank": HOURLY_CATEGORY_RANK,
+}
