@@ -5,7 +5,8 @@ _SALES = """
 WITH s AS (
   SELECT category, price, TRY_CAST(price AS DECIMAL(18, 6)) AS amount, ts,
          CAST(ts + INTERVAL 8 HOUR AS DATE) AS day
-  FROM product_sales WHERE category IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  FROM product_sales WHERE category IS NOT NULL AND price IS NOT NULL
+    AND lower(CAST(price AS VARCHAR)) NOT IN ('nan', '-nan')
 )
 """
 
