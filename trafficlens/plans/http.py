@@ -511,3 +511,12 @@ def login_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("prev1_record_id").alias("first_record_id"),
                     F.col("event_ts").alias("last_fail_ts"),
                     F.col("record_id").alias("last_record_id")))
+
+
+def referer_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of pages over the weighted referer-to-URL link graph."""
+    from ..operators.graph import pagerank
+    ranks = pagerank(spark, referer_links(records(spark, base_dir)), "from_url", "to_url", "links")
+    order = Window.orderBy(F.col("rank").desc(), F.col("node").asc())
+    return ranks.select(F.col("node").alias("url"), "rank",
+                        F.row_number().over(order).cast("long").alias("pos"))
