@@ -134,3 +134,33 @@ def test_checkpointed_ingest_keeps_every_record_once(spark, base):
     src = http.records(spark, base).select(*out.columns)
     assert out.count() == src.count()
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+
+
+def test_hourly_forecast_beats_same_hour_yesterday(spark, data_root):
+    from trafficlens.plans import http_models
+    base = os.path.join(data_root, "sf0.01")
+    f = http_models.url_hourly_forecast(spark, base)
+    assert f.count() == 50 * 24
+    assert f.where(F.col("predicted") < 0).count() == 0
+    reqs = http.page_requests(http.records(spark, base))
+    actual = reqs.groupBy("url", http.utc_hour(F.col("event_ts")).alias("hour")).agg(F.count(F.lit(1)).alias("a"))
+    yesterday = actual.select("url", (F.col("hour") + F.expr("INTERVAL 24 HOURS")).alias("hour"),
+                              F.col("a").alias("b"))
+    j = f.join(actual, ["url", "hour"], "left").join(yesterday, ["url", "hour"], "left").fillna(0, ["a", "b"])
+    ours, naive = j.agg(F.sum(F.abs(F.col("predicted") - F.col("a"))),
+                        F.sum(F.abs(F.col("b") - F.col("a")))).first()
+    assert ours <= naive
+
+
+def test_login_scoring_auc(spark, data_root):
+    from trafficlens.plans import login_models
+    base = os.path.join(data_root, "sf0.01")
+    scored = login_models.login_failure_scoring(spark, base).join(
+        logins.events(spark, base).select("line_no", "is_failure"), "line_no").collect()
+    pos = [r["p_fail"] for r in scored if r["is_failure"]]
+    neg = [r["p_fail"] for r in scored if not r["is_failure"]]
+    import bisect
+    neg_sorted = sorted(neg)
+    wins = sum(bisect.bisect_left(neg_sorted, p) + 0.5 * (bisect.bisect_right(neg_sorted, p)
+                                                          - bisect.bisect_left(neg_sorted, p)) for p in pos)
+    assert wins / (len(pos) * len(neg)) >= 0.75
