@@ -9,9 +9,9 @@ string or as a nested object. A message with the key ``method`` (even when
 its value is null) is a request; any other is a response.
 
 Decoding is done with ``from_json`` against declared schemas, so it stays in
-the JVM and inside whole-stage code generation. Fields whose JSON type varies
-in the wild (``seq``, ``statusCode``, header values) are read as text and
-converted with ``try_cast``, so a bad value nulls one field, never a record.
+the JVM. Fields whose JSON type varies in the wild (``seq``, ``statusCode``,
+header values) are read as text and converted with ``try_cast``, so a bad
+value nulls one field, never a record.
 """
 
 from __future__ import annotations
@@ -24,15 +24,11 @@ from .urls import host_of_address, normalize_url
 
 ENVELOPE_SCHEMA = "fields struct<source_platform: string>, message string"
 
-REQUEST_SCHEMA = (
-    "seq string, src string, dest string, timestamp string, requestUri string, "
-    "method string, header map<string, string>, body string, appName string"
-)
-
-RESPONSE_SCHEMA = (
-    "seq string, src string, dest string, timestamp string, "
-    "header map<string, string>, body string, statusCode string"
-)
+# A message is read as a map of its top-level keys to raw values: strings come
+# unquoted, anything else as its JSON text. Key presence (``method`` even with
+# a null value) and every field then come from one parse of the message.
+MESSAGE_SCHEMA = "map<string, string>"
+HEADER_SCHEMA = "map<string, string>"
 
 DEFAULT_PLATFORM = "dsmp"
 DEFAULT_ZONE = "+08:00"
@@ -60,37 +56,39 @@ def header_value(header: Column, name: str) -> Column:
 
 
 def unwrap_envelope(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``platform``, ``message`` (JSON object text) and ``message_keys``.
+    """Add ``platform``, ``message`` (text) and ``msg`` (the message's keys and raw values).
 
     ``platform`` is null unless the value is a JSON object with a string
-    ``fields.source_platform``. ``message_keys`` is null unless ``message`` is
-    a JSON object or a string holding one.
+    ``fields.source_platform``; ``msg`` is null unless ``message`` is a JSON
+    object or a string holding one.
+
+    The envelope and the message are each parsed once per record: the parsed
+    columns are produced by a generator, which filters on them cannot be
+    pushed below, so routing filters reuse the parse instead of repeating it.
     """
-    env = F.from_json(F.col(value_col), ENVELOPE_SCHEMA)
-    return (records
-            .withColumn("_env", env)
-            .withColumn("platform", F.col("_env.fields.source_platform"))
-            .withColumn("message", F.col("_env.message"))
-            .withColumn("message_keys", F.json_object_keys(F.col("message")))
-            .drop("_env"))
+    env = records.withColumn("_env", F.from_json(F.col(value_col), ENVELOPE_SCHEMA))
+    parsed = F.struct(F.col("_env.fields.source_platform").alias("platform"),
+                      F.col("_env.message").alias("message"),
+                      F.from_json(F.col("_env.message"), MESSAGE_SCHEMA).alias("msg"))
+    return env.select(*records.columns, F.inline(F.array(parsed)))
 
 
 def route_column(platform: str = DEFAULT_PLATFORM) -> Column:
     """Route of an unwrapped record: request, response, other platform, invalid."""
     p = F.col("platform")
-    keys = F.col("message_keys")
-    return (F.when(p.isNull() | keys.isNull(), F.lit(ROUTE_INVALID))
+    msg = F.col("msg")
+    return (F.when(p.isNull() | msg.isNull(), F.lit(ROUTE_INVALID))
             .when(p != F.lit(platform), F.lit(ROUTE_OTHER))
-            .when(F.array_contains(keys, "method"), F.lit(ROUTE_REQUEST))
+            .when(F.map_contains_key(msg, "method"), F.lit(ROUTE_REQUEST))
             .otherwise(F.lit(ROUTE_RESPONSE)))
 
 
 def any_platform_route() -> Column:
     """Route ignoring the platform: request, response or invalid."""
     p = F.col("platform")
-    keys = F.col("message_keys")
-    return (F.when(p.isNull() | keys.isNull(), F.lit(ROUTE_INVALID))
-            .when(F.array_contains(keys, "method"), F.lit(ROUTE_REQUEST))
+    msg = F.col("msg")
+    return (F.when(p.isNull() | msg.isNull(), F.lit(ROUTE_INVALID))
+            .when(F.map_contains_key(msg, "method"), F.lit(ROUTE_REQUEST))
             .otherwise(F.lit(ROUTE_RESPONSE)))
 
 
@@ -100,7 +98,7 @@ def invalid_reason() -> Column:
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(F.json_object_keys(v).isNull(), F.lit("not_json_object"))
             .when(F.col("platform").isNull(), F.lit("no_platform"))
-            .when(F.col("message_keys").isNull(), F.lit("bad_message")))
+            .when(F.col("msg").isNull(), F.lit("bad_message")))
 
 
 def route_records(records: DataFrame, platform: str = DEFAULT_PLATFORM) -> DataFrame:
@@ -108,44 +106,45 @@ def route_records(records: DataFrame, platform: str = DEFAULT_PLATFORM) -> DataF
     return unwrap_envelope(records).withColumn("route", route_column(platform))
 
 
+def field(name: str) -> Column:
+    """Raw value of a top-level message field (null when absent)."""
+    return F.col("msg").getItem(name)
+
+
 def decode_requests(records: DataFrame, platform: str = DEFAULT_PLATFORM,
                     zone_offset: str = DEFAULT_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed request rows of one platform (exact, case-sensitive match)."""
     routed = route_records(records, platform)
-    req = F.from_json(F.col("message"), REQUEST_SCHEMA)
-    out = (routed.where(F.col("route") == ROUTE_REQUEST)
-           .withColumn("_r", req)
-           .select(
-               "record_id", *keep,
-               _digits_as(F.col("_r.seq"), "bigint").alias("seq"),
-               F.col("_r.src").alias("src"),
-               F.col("_r.dest").alias("dest"),
-               F.col("_r.method").alias("method"),
-               F.col("_r.requestUri").alias("request_uri"),
-               normalize_url(F.col("_r.requestUri")).alias("url"),
-               event_time_from_text(F.col("_r.timestamp"), zone_offset).alias("event_ts"),
-               header_value(F.col("_r.header"), "user-agent").alias("user_agent"),
-               header_value(F.col("_r.header"), "referer").alias("referer"),
-               F.col("_r.appName").alias("app_name"),
-           ))
-    return out
+    header = F.from_json(field("header"), HEADER_SCHEMA)
+    return (routed.where(F.col("route") == ROUTE_REQUEST)
+            .select(
+                "record_id", *keep,
+                _digits_as(field("seq"), "bigint").alias("seq"),
+                field("src").alias("src"),
+                field("dest").alias("dest"),
+                field("method").alias("method"),
+                field("requestUri").alias("request_uri"),
+                normalize_url(field("requestUri")).alias("url"),
+                event_time_from_text(field("timestamp"), zone_offset).alias("event_ts"),
+                header_value(header, "user-agent").alias("user_agent"),
+                header_value(header, "referer").alias("referer"),
+                field("appName").alias("app_name"),
+            ))
 
 
 def decode_responses(records: DataFrame, platform: str = DEFAULT_PLATFORM,
                      zone_offset: str = DEFAULT_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed response rows of one platform (exact, case-sensitive match)."""
     routed = route_records(records, platform)
-    resp = F.from_json(F.col("message"), RESPONSE_SCHEMA)
     return (routed.where(F.col("route") == ROUTE_RESPONSE)
-            .withColumn("_r", resp)
             .select(
                 "record_id", *keep,
-                _digits_as(F.col("_r.seq"), "bigint").alias("seq"),
-                F.col("_r.src").alias("src"),
-                F.col("_r.dest").alias("dest"),
-                host_of_address(F.col("_r.dest")).alias("client"),
-                event_time_from_text(F.col("_r.timestamp"), zone_offset).alias("event_ts"),
-                _digits_as(F.col("_r.statusCode"), "int").alias("status_code"),
-                F.col("_r.body").alias("body"),
-                F.coalesce(F.col("_r.body") == F.lit("fail"), F.lit(False)).alias("is_failure"),
+                _digits_as(field("seq"), "bigint").alias("seq"),
+                field("src").alias("src"),
+                field("dest").alias("dest"),
+                host_of_address(field("dest")).alias("client"),
+                event_time_from_text(field("timestamp"), zone_offset).alias("event_ts"),
+                _digits_as(field("statusCode"), "int").alias("status_code"),
+                field("body").alias("body"),
+                F.coalesce(field("body") == F.lit("fail"), F.lit(False)).alias("is_failure"),
             ))

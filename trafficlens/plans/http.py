@@ -131,7 +131,7 @@ def dedupe_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far event time trails arrival, per arrival hour and lag bucket."""
     routed = J.route_records(records(spark, base_dir), PLATFORM)
-    stamp = F.from_json(F.col("message"), "timestamp string")["timestamp"]
+    stamp = J.field("timestamp")
     lagged = (routed.where(F.col("route").isin(J.ROUTE_REQUEST, J.ROUTE_RESPONSE))
               .withColumn("event_ts", event_time_from_text(stamp, ZONE))
               .where(F.col("event_ts").isNotNull())
