@@ -1,9 +1,15 @@
 """Per-key event sequences: neighbours, runs and sessions.
 
-All operators here take an explicit key and a total order inside the key, so
-results never depend on input order. They run as windows partitioned by the
-key; Spark sorts each key's rows once and streams them, spilling to disk when
-a key is large.
+All operators take an explicit key and a total order inside the key, so
+results never depend on input order.
+
+Without ``chunk`` they are windows partitioned by the key. With ``chunk`` (a
+value that never decreases along the order, e.g. a time bucket) a key's rows
+are split into chunks that are sorted and scanned in parallel, and what a
+chunk needs from the rows before it (the last few rows, the last marked
+value, the number of earlier rows) comes from a small table with one row per
+key and chunk. That table grows with the number of chunks, not with the
+rows, so a key holding a large share of the data no longer lands in one task.
 """
 
 from __future__ import annotations
@@ -12,53 +18,133 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, key: list[str], order: list[Column],
-                  cols: list[str], steps: int = 1, prefix: str = "prev") -> DataFrame:
+def _key_cond(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
+    cond = left["_b"] == right["_b"]
+    for k in key:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def _attach(d: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Join per-(key, chunk) values onto the rows (null-safe on the key)."""
+    t = table.select(*[F.col(k).alias(f"_t_{k}") for k in key], F.col("_b").alias("_t_b"),
+                     *[c for c in table.columns if c not in key and c != "_b"])
+    cond = F.col("_b") == F.col("_t_b")
+    for k in key:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    return d.join(t, cond, "left").drop(*[f"_t_{k}" for k in key], "_t_b")
+
+
+def _chunked(df: DataFrame, key: list[str], order: list[Column], chunk: Column):
+    d = df.withColumn("_b", chunk)
+    w = Window.partitionBy(*key, "_b").orderBy(*order)
+    return d.withColumn("_rn", F.row_number().over(w)), w
+
+
+def _earlier_chunks(key: list[str], rows: int | None = None):
+    w = Window.partitionBy(*key).orderBy("_b")
+    if rows is None:
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+    return w.rowsBetween(-rows, -1)
+
+
+def with_previous(df: DataFrame, key: list[str], order: list[Column], cols: list[str],
+                  steps: int = 1, prefix: str = "prev", chunk: Column | None = None) -> DataFrame:
     """Add ``{prefix}{i}_{col}``: the value ``i`` rows earlier in the key."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    out = df
+    if chunk is None:
+        w = Window.partitionBy(*key).orderBy(*order)
+        out = df
+        for i in range(1, steps + 1):
+            for c in cols:
+                out = out.withColumn(f"{prefix}{i}_{c}", F.lag(F.col(c), i).over(w))
+        return out
+    d, w = _chunked(df, key, order, chunk)
+    for i in range(1, steps + 1):
+        for c in cols:
+            d = d.withColumn(f"{prefix}{i}_{c}", F.lag(F.col(c), i).over(w))
+    # The last `steps` rows of every chunk, then for each chunk the last
+    # `steps` rows of the (at most `steps`) non-empty chunks before it.
+    size = F.count(F.lit(1)).over(Window.partitionBy(*key, "_b"))
+    tails = (d.withColumn("_size", size).where(F.col("_rn") > F.col("_size") - steps)
+             .groupBy(*key, "_b")
+             .agg(F.sort_array(F.collect_list(F.struct("_rn", *[F.col(c) for c in cols]))).alias("_tail")))
+    carry = tails.select(*key, "_b", F.flatten(F.collect_list("_tail").over(
+        _earlier_chunks(key, steps))).alias("_carry"))
+    d = _attach(d, carry, key)
     for i in range(1, steps + 1):
+        idx = F.size("_carry") - (F.lit(i) - F.col("_rn"))
         for c in cols:
-            out = out.withColumn(f"{prefix}{i}_{c}", F.lag(F.col(c), i).over(w))
-    return out
+            name = f"{prefix}{i}_{c}"
+            earlier = F.when(idx >= 1, F.try_element_at("_carry", idx)[c])
+            d = d.withColumn(name, F.when(F.col("_rn") > i, F.col(name)).otherwise(earlier))
+    return d.drop("_b", "_rn", "_carry")
+
+
+def last_marked(df: DataFrame, key: list[str], order: list[Column], marker: Column, out_col: str,
+                inclusive: bool = True, chunk: Column | None = None) -> DataFrame:
+    """Add ``out_col``: the last non-null ``marker`` at or before (or strictly
+    before, with ``inclusive=False``) each row of the key."""
+    end = 0 if inclusive else -1
+    if chunk is None:
+        w = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out_col, F.last(marker, ignorenulls=True).over(w))
+    d, w = _chunked(df, key, order, chunk)
+    d = d.withColumn("_mark", marker)
+    d = d.withColumn("_inside", F.last("_mark", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, end)))
+    per_chunk = (d.groupBy(*key, "_b")
+                 .agg(F.max_by("_mark", F.when(F.col("_mark").isNotNull(), F.col("_rn"))).alias("_m")))
+    carry = per_chunk.select(*key, "_b", F.last("_m", ignorenulls=True).over(
+        _earlier_chunks(key)).alias("_carried"))
+    d = _attach(d, carry, key)
+    return (d.withColumn(out_col, F.coalesce("_inside", "_carried"))
+            .drop("_b", "_rn", "_mark", "_inside", "_carried"))
+
+
+def row_index(df: DataFrame, key: list[str], order: list[Column], out_col: str = "_idx",
+              chunk: Column | None = None) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in its key."""
+    if chunk is None:
+        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    d, _ = _chunked(df, key, order, chunk)
+    counts = d.groupBy(*key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(*key, "_b", F.coalesce(F.sum("_n").over(_earlier_chunks(key)),
+                                                  F.lit(0)).alias("_before"))
+    d = _attach(d, before, key)
+    return d.withColumn(out_col, (F.col("_before") + F.col("_rn")).cast("long")).drop("_b", "_rn", "_before")
 
 
 def sessionize(df: DataFrame, key: list[str], ts: Column, order: list[Column],
-               gap: Column, session_col: str = "session_start") -> DataFrame:
+               gap: Column, session_col: str = "session_start", chunk: Column | None = None) -> DataFrame:
     """Tag each row with the start time of its session.
 
     A session starts at a key's first row and at every row whose gap to the
     previous row of the key exceeds ``gap`` (an exactly equal gap continues
     the session). ``ts`` is the time and ``order`` the total order.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    prev = F.lag(ts, 1).over(w)
-    starts = df.withColumn("_ts", ts).withColumn(
-        "_new", F.when(prev.isNull() | ((F.col("_ts") - prev) > gap), F.col("_ts")))
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    return (starts.withColumn(session_col, F.last("_new", ignorenulls=True).over(running))
-            .drop("_new", "_ts"))
+    d = with_previous(df.withColumn("_ts", ts), key, order, ["_ts"], prefix="_p", chunk=chunk)
+    prev = F.col("_p1__ts")
+    start = F.when(prev.isNull() | ((F.col("_ts") - prev) > gap), F.col("_ts"))
+    return last_marked(d, key, order, start, session_col, chunk=chunk).drop("_ts", "_p1__ts")
 
 
 def run_lengths(df: DataFrame, key: list[str], order: list[Column], flag: Column,
                 run_col: str = "run_before", start_col: str | None = None,
-                start_value: Column | None = None) -> DataFrame:
+                start_value: Column | None = None, chunk: Column | None = None) -> DataFrame:
     """Add ``run_col``: how many rows directly before each row have ``flag`` true.
 
     With ``start_col``, also add ``start_value`` taken at the first row of
     that run (null when the run is empty).
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = (df.withColumn("_flag", F.coalesce(flag, F.lit(False)))
-              .withColumn("_idx", F.row_number().over(w)))
-    last_break = F.max(F.when(~F.col("_flag"), F.col("_idx"))).over(before)
-    out = tagged.withColumn("_break", F.coalesce(last_break, F.lit(0)))
-    out = out.withColumn(run_col, (F.col("_idx") - 1 - F.col("_break")).cast("long"))
+    d = df.withColumn("_flag", F.coalesce(flag, F.lit(False)))
+    d = row_index(d, key, order, "_idx", chunk=chunk)
+    d = last_marked(d, key, order, F.when(~F.col("_flag"), F.col("_idx")), "_break",
+                    inclusive=False, chunk=chunk)
+    d = d.withColumn(run_col, (F.col("_idx") - 1 - F.coalesce(F.col("_break"), F.lit(0))).cast("long"))
     if start_col is not None:
-        prev_flag = F.lag(F.col("_flag"), 1).over(w)
-        out = out.withColumn(
-            "_start", F.when(F.col("_flag") & F.coalesce(~prev_flag, F.lit(True)), start_value))
-        out = out.withColumn(start_col, F.when(
-            F.col(run_col) > 0, F.last("_start", ignorenulls=True).over(before))).drop("_start")
-    return out.drop("_flag", "_idx", "_break")
+        d = with_previous(d, key, order, ["_flag"], prefix="_pf", chunk=chunk)
+        first_of_run = F.col("_flag") & F.coalesce(~F.col("_pf1__flag"), F.lit(True))
+        d = last_marked(d, key, order, F.when(first_of_run, start_value), "_start",
+                        inclusive=False, chunk=chunk)
+        d = d.withColumn(start_col, F.when(F.col(run_col) > 0, F.col("_start"))).drop("_start", "_pf1__flag")
+    return d.drop("_flag", "_idx", "_break")

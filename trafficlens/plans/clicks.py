@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.times import epoch_ms_day
 from ..operators.joins import asof_last, interval_join
 from ..operators.ranking import top_n
-from ..operators.sequences import sessionize
+from ..operators.sequences import sessionize, with_previous
 from ..operators.windows import sliding_counts
 from ..sources.tables import read_table, spread
 
@@ -27,6 +27,12 @@ JOIN_WINDOW_MS = 100_000
 SESSION_GAP_MS = 1_800_000
 ATTRIBUTION_LOOKBACK_MS = 1_800_000
 HLL_LG_K = 14
+# Time chunks that split a busy user's clicks over many tasks.
+USER_CHUNK_MS = 600_000
+
+
+def user_chunk():
+    return F.floor(F.col("ts_ms") / F.lit(USER_CHUNK_MS))
 
 
 def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's clicks cut into sessions at gaps over 30 minutes."""
     c = clicks(spark, base_dir)
     tagged = sessionize(c, ["user_name"], F.col("ts_ms"), [F.col("ts_ms")],
-                        F.lit(SESSION_GAP_MS), session_col="start_ms")
+                        F.lit(SESSION_GAP_MS), session_col="start_ms", chunk=user_chunk())
     return (tagged.groupBy("user_name", "start_ms")
             .agg(F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("clicks"),
                  F.count_distinct("url").alias("distinct_urls")))
@@ -107,9 +113,9 @@ def url_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often users go from one URL to the next, with each next URL's share."""
     from pyspark.sql import Window
     c = clicks(spark, base_dir).where(F.col("url").isNotNull())
-    w = Window.partitionBy("user_name").orderBy("ts_ms", "url")
-    steps = (c.select(F.col("url").alias("from_url"), F.lead("url", 1).over(w).alias("to_url"))
-             .where(F.col("to_url").isNotNull()))
+    prev = with_previous(c, ["user_name"], [F.col("ts_ms"), F.col("url")], ["url"], chunk=user_chunk())
+    steps = (prev.select(F.col("prev1_url").alias("from_url"), F.col("url").alias("to_url"))
+             .where(F.col("from_url").isNotNull()))
     counts = steps.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(
         Window.partitionBy("from_url")))

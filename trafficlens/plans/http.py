@@ -36,6 +36,12 @@ PV_WINDOW_S = 10
 LOGIN_PATH = "/api/v1/auth/login"
 # Arrival chunks for replaying arrival-order lateness: one second of arrivals.
 ARRIVAL_CHUNK_US = MICROS_PER_SECOND
+# Event-time chunks that split a busy client's sequence over many tasks.
+CLIENT_CHUNK_US = 600 * MICROS_PER_SECOND
+
+
+def client_chunk() -> Column:
+    return F.floor(F.unix_micros("event_ts") / F.lit(CLIENT_CHUNK_US))
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -442,7 +448,7 @@ def client_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = client_requests(records(spark, base_dir))
     tagged = sessionize(reqs, ["client"], F.unix_micros("event_ts"),
                         [F.col("event_ts"), F.col("record_id")], F.lit(SESSION_GAP_US),
-                        session_col="_start_us")
+                        session_col="_start_us", chunk=client_chunk())
     return (tagged.groupBy("client", "_start_us")
             .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
@@ -456,7 +462,7 @@ SILENCE_GAP_US = 10 * 60 * MICROS_PER_SECOND
 def client_silence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods over ten minutes in which a client sent no request."""
     times = (client_requests(records(spark, base_dir)).select("client", "event_ts").distinct())
-    prev = with_previous(times, ["client"], [F.col("event_ts")], ["event_ts"])
+    prev = with_previous(times, ["client"], [F.col("event_ts")], ["event_ts"], chunk=client_chunk())
     gap_us = F.unix_micros("event_ts") - F.unix_micros("prev1_event_ts")
     return (prev.where(gap_us > SILENCE_GAP_US)
             .select("client", F.col("prev1_event_ts").alias("gap_start"),
@@ -504,7 +510,7 @@ def login_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     resp = responses_of(records(spark, base_dir)).where(
         F.col("event_ts").isNotNull() & F.col("client").isNotNull())
     prev = with_previous(resp, ["client"], [F.col("event_ts"), F.col("record_id")],
-                         ["event_ts", "record_id", "is_failure"])
+                         ["event_ts", "record_id", "is_failure"], chunk=client_chunk())
     within = (F.unix_micros("event_ts") - F.unix_micros("prev1_event_ts")) <= 2 * MICROS_PER_SECOND
     return (prev.where(F.col("is_failure") & F.col("prev1_is_failure") & within)
             .select("client", F.col("prev1_event_ts").alias("first_fail_ts"),

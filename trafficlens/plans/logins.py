@@ -23,6 +23,12 @@ PAIR_WITHIN_S = 2
 WARNING_MSG = "login fail 3 times"
 # Line-number chunks for replaying input-order lateness.
 LINE_CHUNK = 100_000
+# Time chunks that split a busy user's sequence over many tasks.
+USER_CHUNK_S = 600
+
+
+def user_chunk() -> "F.Column":
+    return F.floor(F.unix_seconds("ts") / F.lit(USER_CHUNK_S))
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +61,8 @@ def failure_runs(evts: DataFrame, n: int = RUN_LENGTH, within_s: int = RUN_WITHI
     Matches overlap: four quick failures give two alerts.
     """
     order = [F.col("ts"), F.col("line_no")]
-    prev = with_previous(evts, ["user_id"], order, ["ts", "line_no", "is_failure"], steps=n - 1)
+    prev = with_previous(evts, ["user_id"], order, ["ts", "line_no", "is_failure"], steps=n - 1,
+                         chunk=user_chunk())
     all_fail = F.col("is_failure")
     for i in range(1, n):
         all_fail = all_fail & F.coalesce(F.col(f"prev{i}_is_failure"), F.lit(False))
@@ -77,7 +84,7 @@ def failed_login_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """A user's failure directly after another failure at most 2 s earlier."""
     evts = events(spark, base_dir)
     prev = with_previous(evts, ["user_id"], [F.col("ts"), F.col("line_no")],
-                         ["ts", "line_no", "is_failure"])
+                         ["ts", "line_no", "is_failure"], chunk=user_chunk())
     within = (F.unix_micros("ts") - F.unix_micros("prev1_ts")) <= PAIR_WITHIN_S * MICROS_PER_SECOND
     return (prev.where(F.col("is_failure") & F.col("prev1_is_failure") & within)
             .select("user_id", F.col("prev1_ts").alias("first_ts"),
@@ -119,8 +126,8 @@ def success_after_failure_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     evts = events(spark, base_dir)
     order = [F.col("ts"), F.col("line_no")]
     runs = run_lengths(evts, ["user_id"], order, F.col("is_failure"), "run_failures",
-                       start_col="first_fail_ts", start_value=F.col("ts"))
-    prev = with_previous(runs, ["user_id"], order, ["ts"])
+                       start_col="first_fail_ts", start_value=F.col("ts"), chunk=user_chunk())
+    prev = with_previous(runs, ["user_id"], order, ["ts"], chunk=user_chunk())
     within = (F.unix_micros("ts") - F.unix_micros("prev1_ts")) <= GUESS_WITHIN_S * MICROS_PER_SECOND
     return (prev.where((F.col("status") == "success") & (F.col("run_failures") >= GUESS_RUN) & within)
             .select("user_id", F.col("line_no").alias("success_line_no"),
