@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sequences import last_marked, row_index, with_previous
+
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
                   lower: int, upper: int) -> DataFrame:
@@ -75,7 +77,8 @@ def asof_last(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
 
 
 def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: int,
-              app_cols: list[str], provider_cols: list[str], order_cols: list[str]) -> DataFrame:
+              app_cols: list[str], provider_cols: list[str], order_cols: list[str],
+              chunk: int = 60_000) -> DataFrame:
     """Pair records of two sides one-to-one per key, within ``timeout``.
 
     Per key, records are scanned in (time, side: app first, ``order_cols``
@@ -88,8 +91,10 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
     At most one slot is ever filled, so the waiting record is always the
     previous record of the key, and record i matches record i-1 exactly when
     they can pair and record i-1 did not itself match: inside each run of
-    pairable neighbours, every other record matches. That is two window
-    passes, with no per-row state.
+    pairable neighbours, every other record matches. That needs only
+    neighbours, positions and the last run start, which the chunked sequence
+    operators give with a key's records split into ``chunk``-wide time
+    buckets, so an order id with very many records is still spread out.
 
     Returns one row per pair or lone record: ``key``, ``outcome``
     (``matched``, ``provider_missing`` for a lone app record, ``app_missing``
@@ -111,26 +116,33 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
     a = side(app, 0, app_cols, provider, provider_cols)
     p = side(provider, 1, provider_cols, app, app_cols)
     order_cols = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order_cols))]
+    # Exact repeats are numbered so the scan order is total; counting them
+    # first keeps a heavily repeated record from gathering in one task.
     both = a.unionByName(p)
-    w = Window.partitionBy(key).orderBy(F.col("_ts"), F.col("_side"), *order_cols)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    prev_side = F.lag("_side", 1).over(w)
-    prev_ts = F.lag("_ts", 1).over(w)
-    tagged = (both.withColumn("_idx", F.row_number().over(w))
-              .withColumn("_pairable", F.coalesce(
-                  (prev_side != F.col("_side")) & (F.col("_ts") - prev_ts <= F.lit(timeout)),
-                  F.lit(False))))
-    tagged = tagged.withColumn(
-        "_run_start", F.max(F.when(~F.col("_pairable"), F.col("_idx"))).over(upto))
+    cols = both.columns
+    both = (both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+            .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_dup")))
+    fwd = [F.col("_ts").asc(), F.col("_side").asc(), *order_cols, F.col("_dup").asc()]
+    rev = [F.col("_ts").desc(), F.col("_side").desc(),
+           *[F.col(f"_o{i}").desc_nulls_last() for i in range(len(order_cols))],
+           F.col("_dup").desc()]
+    bucket = F.floor(F.col("_ts") / F.lit(chunk))
+    tagged = with_previous(both, [key], fwd, ["_side", "_ts", "_app", "_prov"], prefix="_p",
+                           chunk=bucket)
+    tagged = tagged.withColumn("_pairable", F.coalesce(
+        (F.col("_p1__side") != F.col("_side")) & (F.col("_ts") - F.col("_p1__ts") <= F.lit(timeout)),
+        F.lit(False)))
+    tagged = row_index(tagged, [key], fwd, "_idx", chunk=bucket)
+    tagged = last_marked(tagged, [key], fwd, F.when(~F.col("_pairable"), F.col("_idx")), "_run_start",
+                         chunk=bucket)
     tagged = tagged.withColumn(
         "_matches_prev", F.col("_pairable") & (F.pmod(F.col("_idx") - F.col("_run_start"), F.lit(2)) == 1))
-    tagged = tagged.withColumn("_next_matches", F.coalesce(F.lead("_matches_prev", 1).over(w), F.lit(False)))
-    tagged = tagged.withColumn("_prev_app", F.lag("_app", 1).over(w)).withColumn(
-        "_prev_prov", F.lag("_prov", 1).over(w))
+    tagged = with_previous(tagged, [key], rev, ["_matches_prev"], prefix="_n", chunk=-bucket)
+    tagged = tagged.withColumn("_next_matches", F.coalesce(F.col("_n1__matches_prev"), F.lit(False)))
     pairs = (tagged.where("_matches_prev")
              .select(F.col(key), F.lit("matched").alias("outcome"),
-                     F.coalesce("_app", "_prev_app").alias("_a"),
-                     F.coalesce("_prov", "_prev_prov").alias("_p")))
+                     F.coalesce("_app", "_p1__app").alias("_a"),
+                     F.coalesce("_prov", "_p1__prov").alias("_p")))
     alone = (tagged.where(~F.col("_matches_prev") & ~F.col("_next_matches"))
              .select(F.col(key),
                      F.when(F.col("_side") == 0, F.lit("provider_missing"))
