@@ -12,9 +12,9 @@ from test_fixtures import reconcile_model
 from trafficlens.plans import clicks, http, logins, payments, sales, words
 
 
-@pytest.fixture(scope="module")
-def base(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def base(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def test_shared_ip_groups_match_union_find(spark, base):

@@ -39,10 +39,14 @@ def _path(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _read_if_there(spark: SparkSession, path: str, schema=None):
+    """Read a parquet folder, or return None when it was never written."""
+    from pyspark.errors import AnalysisException
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int):
@@ -50,9 +54,10 @@ def _previous(spark: SparkSession, root: str, batch_id: int):
     prev = batch_id - 1
     schema = valid_events(spark.createDataFrame([], LOGIN_CSV_LINES)).schema
     empty = spark.createDataFrame([], schema)
-    if batch_id == 0 or not _exists(spark, _path(root, "state/mark", prev)):
+    marks = None if batch_id == 0 else _read_if_there(spark, _path(root, "state/mark", prev))
+    if marks is None:
         return None, empty, empty
-    mark = spark.read.parquet(_path(root, "state/mark", prev)).first()[0]
+    mark = marks.first()[0]
     pending = spark.read.schema(schema).parquet(_path(root, "state/pending", prev))
     tail = spark.read.schema(schema).parquet(_path(root, "state/tail", prev))
     return mark, pending, tail
