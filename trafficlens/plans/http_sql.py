@@ -346,7 +346,21 @@ SELECT day, url, est_views FROM (
 WHERE k <= 10
 """
 
+CHECKPOINTED_TOPIC_INGEST = """
+SELECT record_id, topic, kafka_partition, kafka_offset, arrival_ts, value FROM http_dump_records
+"""
+
+PUBLISH_DECODED_REQUESTS = DECODED_HTTP_RECORDS + """
+SELECT CASE WHEN strpos(src, ':') > 0 THEN src[1:length(src) - strpos(reverse(src), ':')] ELSE src END AS key,
+       '{"record_id":' || record_id || ',"seq":' || coalesce(CAST(seq AS VARCHAR), 'null')
+       || ',"url":' || coalesce(to_json(url)::VARCHAR, 'null')
+       || ',"event_ts":' || coalesce('"' || strftime(event_ts, '%Y-%m-%d %H:%M:%S.%f') || '"', 'null') || '}' AS value
+FROM requests
+"""
+
 ORACLES = {
+    "checkpointed_topic_ingest": CHECKPOINTED_TOPIC_INGEST,
+    "publish_decoded_requests": PUBLISH_DECODED_REQUESTS,
     "decode_http_requests": DECODE_HTTP_REQUESTS,
     "decode_http_responses": DECODE_HTTP_RESPONSES,
     "route_topic_records": ROUTE_TOPIC_RECORDS,
