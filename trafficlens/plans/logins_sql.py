@@ -84,7 +84,22 @@ SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS attempts,
 FROM events GROUP BY ALL
 """
 
+SHARED_IP_USER_GROUPS = LOGIN_EVENTS.replace("WITH split AS", "WITH RECURSIVE split AS", 1) + """
+, links AS (SELECT DISTINCT user_id, ip FROM events WHERE ip IS NOT NULL),
+kept AS (
+  SELECT * FROM links WHERE ip IN (SELECT ip FROM links GROUP BY ip HAVING count(*) <= 20)
+), pairs AS (
+  SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM kept a JOIN kept b ON a.ip = b.ip
+), reach(u, v) AS (
+  SELECT DISTINCT user_id, user_id FROM events
+  UNION
+  SELECT r.u, p.v FROM reach r JOIN pairs p ON p.u = r.v
+), groups AS (SELECT u AS user_id, min(v) AS group_id FROM reach GROUP BY u)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
+
 ORACLES = {
+    "shared_ip_user_groups": SHARED_IP_USER_GROUPS,
     "parse_login_csv": PARSE_LOGIN_CSV,
     "login_failure_runs": LOGIN_FAILURE_RUNS,
     "failed_login_pairs": FAILED_LOGIN_PAIRS,
