@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions import json_records as J
 from trafficlens.functions.tokens import split_tokens
 from trafficlens.functions.urls import is_static_asset, normalize_url
-from trafficlens.operators.joins import interval_join, reconcile
+from trafficlens.operators.joins import interval_join
 from trafficlens.plans import clicks, logins, payments, sales
 
 

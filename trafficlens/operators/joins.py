@@ -8,7 +8,7 @@ over many join partitions instead of pairing all its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .sequences import last_marked, row_index, with_previous

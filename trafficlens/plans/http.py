@@ -200,7 +200,7 @@ def with_seen_max(reqs: DataFrame) -> DataFrame:
     return max_before(reqs, F.col("event_ts"), [F.col("arrival_ts"), F.col("record_id")], chunk)
 
 
-def _first_open_window(seen_max: Column, ts: Column, slide_s: int, lateness_s: int) -> Column:
+def first_open_window(seen_max: Column, ts: Column, slide_s: int, lateness_s: int) -> Column:
     """Index (from 1) of a row's first sliding window still open when it arrives.
 
     A window ending at e stops accepting rows once the largest time seen
@@ -216,7 +216,7 @@ def hot_url_arrivals(recs: DataFrame) -> DataFrame:
     """Dashboard requests with their arrival-order lateness judged."""
     judged = with_seen_max(dashboard_requests(recs))
     return (judged.where(~is_static_asset(F.col("url")))
-            .withColumn("first_window", _first_open_window(
+            .withColumn("first_window", first_open_window(
                 F.col("seen_max"), F.col("event_ts"), HOT_SLIDE_S, HOT_LATENESS_S)))
 
 
