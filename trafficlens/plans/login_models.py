@@ -49,11 +49,10 @@ def failure_scores(evts: DataFrame, start: dt.datetime = SCORING_START) -> DataF
         *keys, "p0",
         ((F.col("k") + F.lit(PRIOR_WEIGHT) * F.col("p0")) / (F.col("n") + F.lit(PRIOR_WEIGHT)))
         .alias("rate"))
-    overall = rates.agg(F.max("p0").alias("p0_all"))
-    scored = (feats.where(F.col("ts") >= cut).join(rates, keys, "left")
-              .withColumn("_one", F.lit(1))
-              .join(overall.withColumn("_one", F.lit(1)), "_one", "left"))
-    return scored.select("line_no", F.coalesce("rate", "p0_all", F.lit(0.0)).alias("p_fail"))
+    # One scalar: the overall training failure rate, for unseen combinations.
+    p0 = train.agg(F.avg(F.col("is_failure").cast("double"))).first()[0] or 0.0
+    scored = feats.where(F.col("ts") >= cut).join(rates, keys, "left")
+    return scored.select("line_no", F.coalesce("rate", F.lit(p0)).alias("p_fail"))
 
 
 def login_failure_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
