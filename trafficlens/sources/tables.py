@@ -91,8 +91,10 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs come in many splits and are left alone, so this adds a
     shuffle only when a small file would otherwise be parsed by one task.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
