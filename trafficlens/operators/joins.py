@@ -139,16 +139,16 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
         "_matches_prev", F.col("_pairable") & (F.pmod(F.col("_idx") - F.col("_run_start"), F.lit(2)) == 1))
     tagged = with_previous(tagged, [key], rev, ["_matches_prev"], prefix="_n", chunk=-bucket)
     tagged = tagged.withColumn("_next_matches", F.coalesce(F.col("_n1__matches_prev"), F.lit(False)))
-    pairs = (tagged.where("_matches_prev")
-             .select(F.col(key), F.lit("matched").alias("outcome"),
-                     F.coalesce("_app", "_p1__app").alias("_a"),
-                     F.coalesce("_prov", "_p1__prov").alias("_p")))
-    alone = (tagged.where(~F.col("_matches_prev") & ~F.col("_next_matches"))
-             .select(F.col(key),
-                     F.when(F.col("_side") == 0, F.lit("provider_missing"))
-                     .otherwise(F.lit("app_missing")).alias("outcome"),
-                     F.col("_app").alias("_a"), F.col("_prov").alias("_p")))
-    out = pairs.unionByName(alone)
+    # One output row per pair (emitted by its second record) or lone record;
+    # the first record of a pair emits nothing.
+    matched = F.col("_matches_prev")
+    out = (tagged.where(matched | ~F.col("_next_matches"))
+           .select(F.col(key),
+                   F.when(matched, F.lit("matched"))
+                   .when(F.col("_side") == 0, F.lit("provider_missing"))
+                   .otherwise(F.lit("app_missing")).alias("outcome"),
+                   F.when(matched, F.coalesce("_app", "_p1__app")).otherwise(F.col("_app")).alias("_a"),
+                   F.when(matched, F.coalesce("_prov", "_p1__prov")).otherwise(F.col("_prov")).alias("_p")))
     return out.select(key, "outcome",
                       F.col("_a.ts").alias(f"app_{ts}"),
                       *[F.col(f"_a.{c}").alias(f"app_{c}") for c in app_cols],
