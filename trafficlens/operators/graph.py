@@ -1,9 +1,9 @@
 """Graph algorithms as iterated DataFrame joins and aggregations.
 
-Each round is one or two shuffles over the edge table; the node table is
-persisted per round and checkpointed to the shared checkpoint folder every
-few rounds, so lineage stays short and a lost executor recomputes at most a
-few rounds. Only a convergence scalar per round reaches the driver.
+Each round is a few shuffles over the edge table and ends in a reliable
+checkpoint in the shared folder, so lineage stays one round long and a lost
+executor costs at most that round. Only a few totals per round reach the
+driver, and every algorithm runs until it has converged.
 """
 
 from __future__ import annotations
@@ -14,93 +14,102 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_root
 
-CHECKPOINT_EVERY = 5
 
+def _hang_on_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select("low", "high"))
+    around = both.groupBy("high").agg(F.min("low").alias("root"))
+    return (both.join(around, "high").where(F.col("low") > F.col("high"))
+            .select(F.col("low").alias("high"), F.least("high", "root").alias("low")).distinct())
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
+
+def _hang_on_smallest_parent(edges: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest one."""
+    roots = edges.groupBy("high").agg(F.min("low").alias("root"))
+    siblings = (edges.join(roots, "high").where(F.col("low") > F.col("root"))
+                .select(F.col("low").alias("high"), F.col("root").alias("low")))
+    return siblings.union(roots.select("high", "root")).distinct()
+
+
+def component_roots(spark: SparkSession, edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Map every node with a link to the smallest node it can reach.
+
+    ``edges`` holds one row per link between ``a`` and ``b``; loops, repeats
+    and links with a null end say nothing and are ignored. Returns ``node``
+    and ``root``, without the roots themselves. Two alternating star
+    contractions shorten all paths at once, so a chain of a thousand nodes
+    takes about ten rounds, and the loop ends only when no link changes.
+    """
+    scratch_root(spark)
+    now = (edges.where(F.col(a) != F.col(b))
+           .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+           .checkpoint())
+    mark = None
+    while True:
+        seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if seen == mark or not seen[0]:
+            return now.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        mark = seen
+        now = _hang_on_smallest_parent(_hang_on_smallest_neighbour(now)).checkpoint()
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame,
-                         node_col: str, via_col: str, max_rounds: int = 200) -> DataFrame:
+                         node_col: str, via_col: str) -> DataFrame:
     """Components of a bipartite graph, labelled by their smallest node.
 
     ``nodes`` lists every node of the first kind (``node_col``); ``links``
     joins such nodes to connector values (``via_col``). Two nodes share a
     component when a path of links joins them. Returns ``node_col``,
     ``group_id`` (the smallest node of the component) and ``group_size``.
-    Labels propagate by minimum until no label changes.
     """
-    scratch_root(spark)
-    edges = links.select(F.col(node_col).alias("node"), F.col(via_col).alias("via")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
-        via_label = (edges.join(labels, "node").groupBy("via")
-                     .agg(F.min("label").alias("via_label")))
-        offered = (edges.join(via_label, "via").groupBy("node")
-                   .agg(F.min("via_label").alias("offered")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node",
-                           F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           F.coalesce(F.col("offered") < F.col("label"), F.lit(False))
-                           .alias("_changed"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        changed = updated.where("_changed").count()
-        previous = labels
-        labels = _cut(updated.drop("_changed"), round_no)
-        previous.unpersist()
-        if changed == 0:
-            break
+    first = links.groupBy(via_col).agg(F.min(node_col).alias("_first"))
+    edges = links.join(first, via_col).select(node_col, "_first")
+    roots = component_roots(spark, edges, node_col, "_first")
+    labels = (nodes.select(F.col(node_col).alias("node")).join(roots, "node", "left")
+              .select("node", F.coalesce("root", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias(node_col), F.col("label").alias("group_id"), "group_size"))
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, src: str, dst: str, weight: str,
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over a weighted directed graph given as an edge table.
 
     Nodes are all endpoints. A node passes ``damping`` of its rank to its
     targets in proportion to edge weights; nodes without outgoing edges
     spread theirs evenly over all nodes; every node also receives
     ``(1 - damping) / N``. Iterates from the uniform vector until the sum of
-    absolute changes is below ``tol``. Returns ``node`` and ``rank``.
+    absolute changes is below ``tol``; each round shrinks that sum by
+    ``damping``, which must be below 1. Returns ``node`` and ``rank``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     scratch_root(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                      F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
-             .distinct())
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                       "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    shares = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    sources = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+             .join(sources, "node", "left")
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
     n = nodes.count()
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / max(n, 1)).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
+    while n:
+        flow = (shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                   .select("node", "has_out",
-                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                           .alias("rank"),
-                           F.col("rank").alias("_old"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        dangling = stats["dangling"] or 0.0
-        previous = ranks
-        ranks = _cut(updated.drop("_old"), round_no)
-        previous.unpersist()
-        if stats["delta"] < tol:
+        ranks = (ranks.join(flow, "node", "left")
+                 .select("node", "has_out",
+                         (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                         F.col("rank").alias("before")).checkpoint())
+        totals = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before"))),
+                           F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        dangling = totals[1] or 0.0
+        if totals[0] < tol:
             break
+    shares.unpersist()
     return ranks.select("node", "rank")

@@ -42,12 +42,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (a local session, a test) a fresh local folder is created and set.
+    Uses ``spark.checkpoint.dir`` when the cluster names one. When it is unset,
+    a local session gets a fresh local folder; on a cluster, whose executors
+    could not see such a folder, this raises.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="trafficlens-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
