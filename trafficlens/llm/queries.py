@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from .hash_forest import nearest_vectors
 from .hilbert_shards import hilbert_shards
 from .html_text import main_texts
 from .jaccard_join import jaccard_groups
+from .line_chunks import drop_repeated_chunks
 from .mixing import mix_sources
+from .packing import pack_documents
+from .substring_dedup import drop_repeated_passages
 from .tables import corpus_table, kept
 from .toxicity import fit_toxicity
 
@@ -68,3 +73,24 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = fit_toxicity(docs, labels).score(docs)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that earlier ones have."""
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    return drop_repeated_chunks(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in sequences of 4096 tokens, related ones together.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(corpus_table(spark, base_dir, "documents"), model, end_id=2)
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without 20-word runs that start earlier."""
+    docs = corpus_table(spark, base_dir, "documents")
+    return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
