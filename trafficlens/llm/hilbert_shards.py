@@ -43,16 +43,16 @@ def curve_index(levels: list[Column], bits: int) -> Column:
     """Place on the Hilbert curve of a cell whose coordinates have ``bits`` bits."""
     dims = len(levels)
     positions, states = (F.array(*map(F.lit, t)) for t in curve_steps(dims))
+    corners = F.array(*[sum((F.shiftright(x, bit).bitwiseAND(1) * (1 << k) for k, x in enumerate(levels)), F.lit(0))
+                        for bit in reversed(range(bits))])
 
-    def down(acc: Column, bit: Column) -> Column:
-        corner = sum((F.get(F.array(*[F.shiftright(x, b).bitwiseAND(1) for b in range(bits)]), bit) * (1 << k)
-                      for k, x in enumerate(levels)), F.lit(0))
-        at = (acc["state"] * (1 << dims) + corner).cast("int")
+    def down(acc: Column, corner: Column) -> Column:
+        at = acc["state"] * (1 << dims) + corner
         return F.struct((acc["place"] * (1 << dims) + F.get(positions, at)).alias("place"),
                         F.get(states, at).alias("state"))
 
     start = F.struct(F.lit(0).cast("long").alias("place"), F.lit(0).alias("state"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, down, lambda acc: acc["place"])
+    return F.aggregate(corners, start, down, lambda acc: acc["place"])
 
 
 def _as_number(value: Column, prefix: Column) -> Column:
@@ -93,7 +93,10 @@ def hilbert_shards(df: DataFrame, dims: list[str], shards: int, bits: int = 5) -
     columns, so repeated rows are neighbours. Nulls share the first level.
     With fewer rows than shards, some shards stay empty.
     """
-    placed = kept(df.withColumn("curve_place", curve_index(_levels(df, dims, bits), bits)), "curve-places")
+    names = [f"_level_{i}" for i in range(len(dims))]
+    levels = df.withColumns(dict(zip(names, _levels(df, dims, bits))))
+    placed = kept(levels.withColumn("curve_place", curve_index([F.col(c) for c in names], bits)).drop(*names),
+                  "curve-places")
     ordered = [F.col("curve_place"), *[F.col(c) for c in df.columns]]
     # The high bits of the generated id are the partition, the low 33 the row in it.
     runs = kept(placed.repartitionByRange(*ordered).sortWithinPartitions(*ordered)

@@ -27,40 +27,69 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .tables import id_and_text, kept
-from .text_arrays import STEP, hash_words, mix, text_blocks
+from .text_arrays import STEP, Words, hash_words, mix, text_blocks
 
 MARK = 32
 TERMS = 1 << 18
 SLICES = 16
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 3_000_000
 _tokenizers: dict[int, "WordIds"] = {}
 
 
-class WordIds(dict):
-    """Token ids of words as bytes, remembered while a worker lives."""
+class WordIds:
+    """Token ids of words, remembered by the words' hashes while a worker lives."""
 
     def __init__(self, model: str) -> None:
-        super().__init__()
         # Spark runs a worker per core; threads inside one would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-
-    def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self))
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts. The tokenizer must never join across a space or line end."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self.forget()
+
+    def forget(self) -> None:
+        self.slots: dict[int, int] = {}
+        self.ends = np.zeros(1 << 16, np.int64)  # of each slot's ids; the first slot is empty
+        self.ids = np.empty(1 << 18, np.uint32)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count, used = len(self.slots) + 1, self.ends[len(self.slots)]
+        ends = used + np.cumsum([len(ids) for ids in found])
+        while count + len(words) > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        while ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ends[count:count + len(words)] = ends
+        self.ids[used:ends[-1]] = [i for ids in found for i in ids]
+        self.slots.update(zip(hashes, range(count, count + len(words))))
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of consecutive texts, and where each text starts among them.
+
+        The tokenizer must never join characters across white space.
+        """
+        if len(self.slots) > CACHED_WORDS:
+            self.forget()
+        order = np.argsort(words.hashes)
+        ranked = words.hashes[order]
+        new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)]
+        names, one = ranked[new].tolist(), order[new]
+        slots = [self.slots.get(name, 0) for name in names]
+        missing = [i for i, slot in enumerate(slots) if not slot]
+        if missing:
+            raw = words.data.tobytes()
+            self._learn([names[i] for i in missing],
+                        [raw[a:b].decode() for a, b in zip(words.starts[one[missing]].tolist(), words.ends[one[missing]].tolist())])
+            slots = [self.slots[name] for name in names]
+        slot = np.empty(len(order), np.int64)
+        slot[order] = np.array(slots, np.int64)[np.cumsum(new) - 1] if slots else 0
+        low = self.ends[slot - 1]
+        length = self.ends[slot] - low
+        before = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(low - before[:-1], length) + np.arange(before[-1])]
+        return ids, before[words.first]
 
 
 def _word_ids(model: str) -> WordIds:
@@ -70,6 +99,23 @@ def _word_ids(model: str) -> WordIds:
     return _tokenizers[key]
 
 
+def _terms(words: Words) -> tuple[list[bytes], np.ndarray]:
+    """Term buckets of each text with how often they occur, and its topic."""
+    texts = len(words.first) - 1
+    owner = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(words.first))
+    both = np.sort(owner << np.uint64(18) | words.hashes % np.uint64(TERMS))
+    at = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])[:len(both)])
+    times = np.minimum(np.diff(np.append(at, len(both))), 63).astype(np.uint32)
+    owner, term = both[at] >> np.uint64(18), (both[at] % np.uint64(TERMS)).astype(np.uint32)
+    bounds = np.searchsorted(owner, np.arange(texts + 1, dtype=np.uint64))
+    topics = np.zeros(texts, np.int64)
+    full = bounds[1:] > bounds[:-1]
+    if full.any():
+        topics[full] = np.minimum.reduceat(mix((term + np.uint64(1)) * STEP), bounds[:-1][full]).view(np.int64)
+    packed = term << np.uint32(6) | times
+    return [packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], topics
+
+
 def _measure(model, end_id: int):
     """Arrow mapper from texts to their lengths, checksums and terms."""
     end = np.array([end_id], "<u4").tobytes()
@@ -78,18 +124,14 @@ def _measure(model, end_id: int):
         encoder = _word_ids(model.value)
         for batch in batches:
             for low, data, bounds in text_blocks(batch.column("text")):
-                part = batch.slice(low, len(bounds) - 1)
-                tokens = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
+                words = hash_words(data, bounds)
+                ids, at = encoder.encode(words)
+                tokens = [ids[a:b].astype("<u4").tobytes() + end for a, b in zip(at, at[1:])]
                 sums = [list(accumulate((t[i:i + 4 * MARK] for i in range(0, len(t), 4 * MARK)),
                                         lambda crc, piece: zlib.crc32(piece, crc), initial=0)) for t in tokens]
-                words = hash_words(data, bounds, True)
-                terms, topics = [], []
-                for first, last in zip(words.first, words.first[1:]):
-                    found, times = np.unique(words.hashes[first:last] % np.uint64(TERMS), return_counts=True)
-                    terms.append((found << np.uint64(6) | np.minimum(times, 63).astype(np.uint64)).astype(np.uint32).tobytes())
-                    topics.append(int(mix(found * STEP).min().view(np.int64)) if len(found) else 0)
+                terms, topics = _terms(hash_words(data, bounds, lower=True))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(t) // 4 for t in tokens], pa.int64()),
+                    [batch.column("id").slice(low, len(tokens)), pa.array([len(t) // 4 for t in tokens], pa.int64()),
                      pa.array([np.array(s, "<u4").tobytes() for s in sums], pa.binary()),
                      pa.array(terms, pa.binary()), pa.array(topics, pa.int64())],
                     ["id", "tokens", "sums", "terms", "topic"])
