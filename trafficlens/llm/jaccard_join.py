@@ -12,8 +12,11 @@ group of copies:
 3. Within each key, every set is compared with the smallest id first, which
    settles groups of copies in linear work.
 4. Where a key still joins sets of different groups, they meet in tiles of
-   bounded size within one size band. Bitmap signatures bound the overlap of a
-   pair from above; only pairs that can still link intersect their arrays.
+   bounded size within one size band.
+
+Tiles hold bitmap signatures, a sixteenth of the sets' size. Their bit counts
+bound the overlap of a pair from above, and only pairs that can still link have
+their sorted arrays intersected.
 """
 
 from __future__ import annotations
@@ -32,7 +35,6 @@ from .text_arrays import STEP, distinct, groups, hash_words, mix, shingles, text
 
 MISSED = 1e-12
 TILE = 256
-BITMAP_WORDS = 32
 
 
 def key_plan(share: float) -> tuple[int, int, int]:
@@ -81,7 +83,8 @@ def _sets(size: int, lower: bool, share: float | None):
                 ids = batch.column("id").slice(low, len(sets))
                 if plan is None:
                     yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "values"])
+                        [ids, pa.array([s.tobytes() for s in sets], pa.binary()),
+                         pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["id", "values", "bits"])
                     continue
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array([len(s) for s in sets], pa.int64()),
@@ -93,13 +96,20 @@ def _sets(size: int, lower: bool, share: float | None):
     return run
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One bitmap row per set, with a bit for the hash of each shingle."""
-    out = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
-    for row, values in zip(out, sets):
-        bit = values % np.uint64(64 * BITMAP_WORDS)
-        np.bitwise_or.at(row, (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
-    return out
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """Bitmap with a bit for the hash of each shingle, two to four bits a shingle."""
+    bits = max(64, 1 << (2 * len(values)).bit_length())
+    out = np.zeros(bits, bool)
+    out[(values % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(out, bitorder="little").view(np.uint64)
+
+
+def fold(maps: np.ndarray, words: int) -> np.ndarray:
+    """Shorter bitmaps of the same sets; lengths are powers of two."""
+    while maps.shape[1] > words:
+        half = maps.shape[1] // 2
+        maps = maps[:, :half] | maps[:, half:]
+    return maps
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -112,50 +122,50 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _find(parent: dict, node: int) -> int:
-    while parent.setdefault(node, node) != node:
-        parent[node] = node = parent[parent[node]]
-    return node
-
-
-def _tile_links(percent: int):
-    """Arrow mapper from tiles to the links that join different groups in them."""
+def _tile_pairs(percent: int):
+    """Arrow mapper from tiles to the pairs across groups whose bitmaps allow a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
-            ids, root = tile.column("id").to_pylist(), tile.column("root").to_pylist()
+            ids, roots, sizes = (tile.column(c).to_numpy() for c in ("id", "root", "n_shingles"))
             left, right = (tile.column(c).to_numpy() for c in ("is_left", "is_right"))
-            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in tile.column("values")]
-            sizes = np.array([len(s) for s in sets])
-            parent: dict[int, int] = {}
-            found = []
-            many = left.sum() > 1
-            maps = bitmaps(sets) if many else None
+            maps = [np.frombuffer(v.as_buffer(), np.uint64) for v in tile.column("bits")]
+            lengths = np.array([len(m) for m in maps])
+            alike = {n: np.flatnonzero(right & (lengths == n)) for n in np.unique(lengths).tolist()}
+            stacked = {n: np.stack([maps[i] for i in rows]) for n, rows in alike.items() if len(rows)}
             for i in np.flatnonzero(left):
-                can = right & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-                can[i] = False
-                others = np.flatnonzero(can)
-                if many and len(others):
+                for n, others in stacked.items():
+                    fits = (100 * np.minimum(sizes[alike[n]], sizes[i]) >= percent * np.maximum(sizes[alike[n]], sizes[i]))
+                    fits &= roots[alike[n]] != roots[i]
+                    if not fits.any():
+                        continue
+                    js, short = alike[n][fits], min(n, len(maps[i]))
+                    theirs, own = fold(others[fits], short), fold(maps[i][None], short)
                     # A bit that only one map has proves a shingle that only that set has.
-                    only_i = np.bitwise_count(maps[i] & ~maps[others]).sum(1, dtype=np.int64)
-                    only_j = np.bitwise_count(maps[others] & ~maps[i]).sum(1, dtype=np.int64)
-                    most = np.minimum(sizes[i] - only_i, sizes[others] - only_j)
-                    others = others[100 * most >= percent * (sizes[i] + sizes[others] - most)]
-                for j in others:
-                    a, b = _find(parent, root[i]), _find(parent, root[j])
-                    if a != b and linked(sets[i], sets[j], percent):
-                        parent[a] = b
-                        found.append((ids[i], ids[j]))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+                    only_i = np.bitwise_count(own & ~theirs).sum(1, dtype=np.int64)
+                    only_j = np.bitwise_count(theirs & ~own).sum(1, dtype=np.int64)
+                    most = np.minimum(sizes[i] - only_i, sizes[js] - only_j)
+                    js = js[100 * most >= percent * (sizes[i] + sizes[js] - most)]
+                    if len(js):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(ids[i], ids[js])), pa.array(np.maximum(ids[i], ids[js]))], ["a", "b"])
     return run
 
 
-def _run_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    # Twice as many columns as needed for the order: the sort makes runs of tiles.
-    dealt = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"), "id")
-    return dealt.mapInArrow(_tile_links(percent), "a long, b long")
+def _tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between rows of different groups that meet in a tile."""
+    dealt = (tiles.join(sets.select("id", "n_shingles", "bits"), "id").repartition("tile").sortWithinPartitions("tile")
+             .mapInArrow(_tile_pairs(percent), "a long, b long").distinct())
+    both = (dealt.join(sets.select(F.col("id").alias("a"), F.col("values").alias("values_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("values").alias("values_b")), "b"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [linked(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+                    for pair in zip(batch.column("values_a"), batch.column("values_b"))]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    return both.select("a", "b", "values_a", "values_b").mapInArrow(check, "a long, b long")
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -188,8 +198,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = kept(keys.join(shared, "key"), "shared-keys")
     wanted = members.select("id").distinct()
-    sets = kept(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                .mapInArrow(_sets(size, lower, None), "id long, values binary"), "shingle-sets")
+    sets = kept(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size, lower, None), "id long, values binary, bits binary")
+                .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")).dropDuplicates(["id"]), "shingle-sets")
 
     # Compare every member with the first of its keys; a lead with many members meets them in blocks.
     pairs = members.where("id <> lead").select("lead", "id").distinct()
@@ -201,15 +211,17 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                   F.lit(True).alias("is_left"))))
     stars = sides.select(F.xxhash64("lead", "block").alias("tile"), "id", F.col("id").alias("root"), "is_left",
                          (~F.col("is_left")).alias("is_right"))
-    links = kept(_run_tiles(stars.join(sets, "id"), percent), "star-links")
+    links = kept(_tile_links(stars, sets, percent), "star-links")
     roots = component_roots(spark, links, "a", "b")
 
     # Keys that still join different groups: compare their members within size bands and blocks.
     labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
                 .select("key", "id", "n_shingles", F.coalesce("root", "id").alias("root")))
+    # Keys with the same members say the same, so one of them is enough.
     open_keys = (labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.ceil(F.count(F.lit(1)) / TILE).alias("blocks"))
-                 .where("low <> high").select("key", "blocks"))
+                                             F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
+                 .where("low <> high").groupBy("low", "high", "members", "who").agg(F.min("key").alias("key"))
+                 .select("key", F.ceil(F.col("members") / TILE).alias("blocks")))
     band = F.floor(F.log(F.col("n_shingles")) / -math.log(share) + 1e-9)
     spots = (labelled.join(open_keys, "key")
              .withColumn("band", F.explode(F.array(band, band + 1)))
@@ -219,7 +231,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      "id", "root", (F.col("block") <= F.col("other")).alias("is_left"),
                      (F.col("block") >= F.col("other")).alias("is_right")))
     full = spots.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    more = kept(_run_tiles(spots.join(full.select("tile"), "tile", "left_semi").join(sets, "id"), percent), "tile-links")
+    more = kept(_tile_links(spots.join(full.select("tile"), "tile", "left_semi"), sets, percent), "tile-links")
     joined = component_roots(spark, links.union(more), "a", "b")
 
     named = (firsts.select(*same, "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
