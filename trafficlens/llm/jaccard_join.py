@@ -9,7 +9,7 @@ group of copies:
 2. Each set emits keys: hashes of a few consecutive shingles in hash order.
    Linked sets share a key, while unrelated texts hardly ever do, even when
    they have a long passage in common.
-3. Within each key, every set is compared with the smallest id first, which
+3. Within each key, every set is compared with a few leaders first, which
    settles groups of copies in linear work.
 4. Where a key still joins sets of different groups, they meet in tiles of
    bounded size within one size band.
@@ -35,6 +35,7 @@ from .text_arrays import STEP, distinct, groups, hash_words, mix, shingles, text
 
 MISSED = 1e-12
 TILE = 256
+STAR_ROUNDS = 4
 
 
 def key_plan(share: float) -> tuple[int, int, int]:
@@ -168,6 +169,18 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "values_a", "values_b").mapInArrow(check, "a long, b long")
 
 
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Tiles in which each leader meets its members; many members come in blocks."""
+    blocks = pairs.groupBy("lead", "lead_root").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    sides = (pairs.join(blocks.drop("lead_root"), "lead")
+             .select("lead", "id", "root", block.alias("block"), F.lit(False).alias("is_left"))
+             .union(blocks.select("lead", F.col("lead").alias("id"), F.col("lead_root").alias("root"),
+                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                                  F.lit(True).alias("is_left"))))
+    return sides.select(F.xxhash64("lead", "block").alias("tile"), "id", "root", "is_left", (~F.col("is_left")).alias("is_right"))
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                    percent: int = 80, lower: bool = True) -> DataFrame:
     """Group texts that are linked by near-equal sets of ``size``-word shingles.
@@ -201,22 +214,21 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = kept(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size, lower, None), "id long, values binary, bits binary")
                 .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")).dropDuplicates(["id"]), "shingle-sets")
 
-    # Compare every member with the first of its keys; a lead with many members meets them in blocks.
-    pairs = members.where("id <> lead").select("lead", "id").distinct()
-    blocks = pairs.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("blocks"))
-    sides = (pairs.join(blocks, "lead")
-             .select("lead", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("is_left"))
-             .union(blocks.select("lead", F.col("lead").alias("id"),
-                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                                  F.lit(True).alias("is_left"))))
-    stars = sides.select(F.xxhash64("lead", "block").alias("tile"), "id", F.col("id").alias("root"), "is_left",
-                         (~F.col("is_left")).alias("is_right"))
-    links = kept(_tile_links(stars, sets, percent), "star-links")
-    roots = component_roots(spark, links, "a", "b")
+    # Compare every member with one leader of its keys. Each further round takes new leaders in
+    # the keys whose members are still apart, so that the tiles below have little left to do.
+    labelled, links = members.select("key", "id", "n_shingles", F.col("id").alias("root")), None
+    for number in range(STAR_ROUNDS):
+        turn = F.xxhash64(F.lit(number), "id") if number else F.col("id")
+        leads = labelled.groupBy("key").agg(F.min_by("id", turn).alias("lead"), F.min_by("root", turn).alias("lead_root"),
+                                            F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        pairs = labelled.join(leads, "key").where("root <> lead_root").select("lead", "lead_root", "id", "root").distinct()
+        new = kept(_tile_links(_stars(pairs), sets, percent), "star-links")
+        links = new if links is None else links.union(new)
+        roots = component_roots(spark, links, "a", "b").withColumnRenamed("node", "id")
+        labelled = (members.join(roots, "id", "left")
+                    .select("key", "id", "n_shingles", F.coalesce("root", "id").alias("root")))
 
     # Keys that still join different groups: compare their members within size bands and blocks.
-    labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .select("key", "id", "n_shingles", F.coalesce("root", "id").alias("root")))
     # Keys with the same members say the same, so one of them is enough.
     open_keys = (labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                              F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
