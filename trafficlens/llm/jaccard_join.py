@@ -35,7 +35,7 @@ from .text_arrays import STEP, distinct, groups, hash_words, mix, shingles, text
 
 MISSED = 1e-12
 TILE = 256
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 
 
 def key_plan(share: float) -> tuple[int, int, int]:
