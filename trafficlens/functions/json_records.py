@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .times import event_time_from_text
 from .urls import host_of_address, normalize_url
 
-ENVELOPE_SCHEMA = "fields struct<source_platform: string>, message string"
+ENVELOPE_SCHEMA = "fields string, message string"
 
 # A message is read as a map of its top-level keys to raw values: strings come
 # unquoted, anything else as its JSON text. Key presence (``method`` even with
@@ -41,7 +41,21 @@ ROUTE_INVALID = "invalid"
 
 def _digits_as(text: Column, type_name: str) -> Column:
     """A JSON integer, or a string of ASCII digits, as a number; else null."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(type_name))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(type_name))
+
+
+def _whole_object(text: Column) -> Column:
+    """The text if nothing follows its JSON object; the parser would skip that."""
+    return F.when(text.rlike(r"\}\s*\z"), text)
+
+
+def _string_platform(fields: Column) -> Column:
+    """``source_platform`` of a parsed ``fields`` object, if it is a JSON string.
+
+    The parser writes nested objects without spaces, so a string value follows
+    its key directly.
+    """
+    return F.when(fields.contains('"source_platform":"'), F.from_json(fields, "source_platform string")["source_platform"])
 
 
 def header_value(header: Column, name: str) -> Column:
@@ -66,10 +80,10 @@ def unwrap_envelope(records: DataFrame, value_col: str = "value") -> DataFrame:
     columns are produced by a generator, which filters on them cannot be
     pushed below, so routing filters reuse the parse instead of repeating it.
     """
-    env = records.withColumn("_env", F.from_json(F.col(value_col), ENVELOPE_SCHEMA))
-    parsed = F.struct(F.col("_env.fields.source_platform").alias("platform"),
+    env = records.withColumn("_env", F.from_json(_whole_object(F.col(value_col)), ENVELOPE_SCHEMA))
+    parsed = F.struct(_string_platform(F.col("_env.fields")).alias("platform"),
                       F.col("_env.message").alias("message"),
-                      F.from_json(F.col("_env.message"), MESSAGE_SCHEMA).alias("msg"))
+                      F.from_json(_whole_object(F.col("_env.message")), MESSAGE_SCHEMA).alias("msg"))
     return env.select(*records.columns, F.inline(F.array(parsed)))
 
 
@@ -96,7 +110,7 @@ def invalid_reason() -> Column:
     """First reason a raw record cannot be decoded, or null when it can."""
     v = F.col("value")
     return (F.when(v.isNull(), F.lit("null_value"))
-            .when(F.json_object_keys(v).isNull(), F.lit("not_json_object"))
+            .when(F.json_object_keys(_whole_object(v)).isNull(), F.lit("not_json_object"))
             .when(F.col("platform").isNull(), F.lit("no_platform"))
             .when(F.col("msg").isNull(), F.lit("bad_message")))
 

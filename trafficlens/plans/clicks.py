@@ -13,7 +13,7 @@ from ..operators.joins import asof_last, interval_join
 from ..operators.ranking import top_n
 from ..operators.sequences import sessionize, with_previous
 from ..operators.windows import sliding_counts
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 CLICK_WINDOW_S = 10
 CLICK_SLIDE_S = 5
@@ -36,11 +36,11 @@ def user_chunk():
 
 
 def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "click_log"))
+    return read_table(spark, base_dir, "click_log")
 
 
 def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "order_log"))
+    return read_table(spark, base_dir, "order_log")
 
 
 def top_clicked(click_rows: DataFrame, n: int = CLICK_TOP) -> DataFrame:

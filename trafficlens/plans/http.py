@@ -20,7 +20,7 @@ from ..operators.arrival import max_before
 from ..operators.ranking import top_n
 from ..operators.sequences import sessionize, with_previous
 from ..operators.windows import pane_index, sliding_counts, tumbling_end
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 PLATFORM = J.DEFAULT_PLATFORM
 ZONE = J.DEFAULT_ZONE
@@ -45,7 +45,7 @@ def client_chunk() -> Column:
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "http_dump_records"))
+    return read_table(spark, base_dir, "http_dump_records")
 
 
 def requests_of(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from ..functions.times import epoch_ms_day, epoch_ms_hour
 from ..operators.joins import reconcile
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 TIMEOUT_MS = 5_000
 
 
 def app_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "app_payments"))
+    return read_table(spark, base_dir, "app_payments")
 
 
 def provider_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "provider_payments"))
+    return read_table(spark, base_dir, "provider_payments")
 
 
 def reconcile_payments(app: DataFrame, provider: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.tokens import non_empty_tokens, split_tokens
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 TOP_WORDS = 20
 HLL_LG_K = 14
@@ -15,7 +15,7 @@ LINE_CHUNK = 4096
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "word_lines"))
+    return read_table(spark, base_dir, "word_lines")
 
 
 def tokens_of(line_rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, spread
+from .tables import read_table
 
 # Valid epoch-second range: 2000-01-01T00:00:00Z inclusive to 2100-01-01 exclusive.
 MIN_EPOCH_S = 946684800
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_login_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "login_csv_lines"))
+    return read_table(spark, base_dir, "login_csv_lines")
 
 
 def read_login_csv(spark: SparkSession, path: str) -> DataFrame:

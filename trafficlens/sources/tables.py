@@ -85,16 +85,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in too few splits over the cluster's cores.
-
-    Large inputs come in many splits and are left alone, so this adds a
-    shuffle only when a small file would otherwise be parsed by one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read one input table as a stream of its files, be it one file or a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if status.isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -7,6 +7,8 @@ a restart neither loses nor repeats records.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..functions.json_records import decode_requests
 from ..functions.times import MICROS_PER_DAY, MICROS_PER_SECOND
 from ..functions.urls import host_of_address
 from ..session import scratch_path
-from ..sources.topic import read_record_files_stream
+from ..sources.tables import stream_table
 
 CHECKPOINT_INTERVAL = "5 seconds"
 RECORD_COLUMNS = ["record_id", "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]
@@ -32,16 +34,16 @@ def start_ingest(records: DataFrame, output: str, checkpoint: str, available_now
 def checkpointed_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy the records table as a stream into a new table and read it back.
 
-    The run is cut in two: the first query stops after part of the input,
-    the second resumes from its checkpoint; the table holds every record once.
+    The run is cut in two: the first query stops after its first batch, the
+    second resumes from the checkpoint; the table holds every record once.
     """
     out = scratch_path(spark, "topic-copy")
     ckpt = scratch_path(spark, "topic-copy-checkpoint")
-    glob = "http_dump_records.parquet"
-    first = start_ingest(read_record_files_stream(spark, base_dir, glob), out, ckpt, available_now=True)
-    first.awaitTermination()
-    again = start_ingest(read_record_files_stream(spark, base_dir, glob), out, ckpt, available_now=True)
-    again.awaitTermination()
+    first = start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt)
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.1)
+    first.stop()
+    start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt, available_now=True).awaitTermination()
     return spark.read.parquet(out).select(*RECORD_COLUMNS)
 
 
