@@ -20,7 +20,7 @@ def _hang_on_smallest_neighbour(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("low", "high"))
     around = both.groupBy("high").agg(F.min("low").alias("root"))
     return (both.join(around, "high").where(F.col("low") > F.col("high"))
-            .select(F.col("low").alias("high"), F.least("high", "root").alias("low")).distinct())
+            .select(F.col("low").alias("high"), F.least("high", "root").alias("low")))
 
 
 def _hang_on_smallest_parent(edges: DataFrame) -> DataFrame:
@@ -31,6 +31,13 @@ def _hang_on_smallest_parent(edges: DataFrame) -> DataFrame:
     return siblings.union(roots.select("high", "root")).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up")).union(edges.select("low", F.lit(0)))
+    return not (ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count(F.lit(1)).alias("links"))
+                .where("ups > 0 AND links > 1").count())
+
+
 def component_roots(spark: SparkSession, edges: DataFrame, a: str, b: str) -> DataFrame:
     """Map every node with a link to the smallest node it can reach.
 
@@ -38,19 +45,16 @@ def component_roots(spark: SparkSession, edges: DataFrame, a: str, b: str) -> Da
     and links with a null end say nothing and are ignored. Returns ``node``
     and ``root``, without the roots themselves. Two alternating star
     contractions shorten all paths at once, so a chain of a thousand nodes
-    takes about ten rounds, and the loop ends only when no link changes.
+    takes about ten rounds, and the loop ends only when all links lead straight
+    to roots.
     """
     scratch_root(spark)
     now = (edges.where(F.col(a) != F.col(b))
            .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
            .checkpoint())
-    mark = None
-    while True:
-        seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if seen == mark or not seen[0]:
-            return now.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        mark = seen
+    while not _all_stars(now):
         now = _hang_on_smallest_parent(_hang_on_smallest_neighbour(now)).checkpoint()
+    return now.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame,
