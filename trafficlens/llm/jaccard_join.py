@@ -216,16 +216,15 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Compare every member with one leader of its keys. Each further round takes new leaders in
     # the keys whose members are still apart, so that the tiles below have little left to do.
-    labelled, links = members.select("key", "id", "n_shingles", F.col("id").alias("root")), None
+    labelled, roots = members.select("key", "id", "n_shingles", F.col("id").alias("root")), None
     for number in range(STAR_ROUNDS):
         turn = F.xxhash64(F.lit(number), "id") if number else F.col("id")
         leads = labelled.groupBy("key").agg(F.min_by("id", turn).alias("lead"), F.min_by("root", turn).alias("lead_root"),
                                             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         pairs = labelled.join(leads, "key").where("root <> lead_root").select("lead", "lead_root", "id", "root").distinct()
         new = kept(_tile_links(_stars(pairs), sets, percent), "star-links")
-        links = new if links is None else links.union(new)
-        roots = component_roots(spark, links, "a", "b").withColumnRenamed("node", "id")
-        labelled = (members.join(roots, "id", "left")
+        roots = component_roots(spark, new if roots is None else new.union(roots), "a", "b")
+        labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
                     .select("key", "id", "n_shingles", F.coalesce("root", "id").alias("root")))
 
     # Keys that still join different groups: compare their members within size bands and blocks.
@@ -244,7 +243,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      (F.col("block") >= F.col("other")).alias("is_right")))
     full = spots.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     more = kept(_tile_links(spots.join(full.select("tile"), "tile", "left_semi"), sets, percent), "tile-links")
-    joined = component_roots(spark, links.union(more), "a", "b")
+    joined = component_roots(spark, more.union(roots), "a", "b")
 
     named = (firsts.select(*same, "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
              .select(*same, F.coalesce("root", "id").alias("first_id")))
