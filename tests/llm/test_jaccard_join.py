@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from trafficlens.llm.jaccard_join import jaccard_groups, key_plan, linked, set_keys
+from trafficlens.llm.bucket_counts import BUCKETS
+from trafficlens.llm.jaccard_join import jaccard_groups, linked, set_keys
 
 
 def brute_groups(rows, size, percent):
@@ -66,7 +67,7 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(5)
     for percent in (80, 90):
-        plan = key_plan(percent / 100)
+        seen = rng.integers(0, 5, BUCKETS)
         for _ in range(3000):
             n = int(rng.integers(1, 200))
             union = np.sort(rng.integers(0, 2**63, n).astype(np.uint64))
@@ -74,4 +75,4 @@ def test_linked_sets_share_a_key():
             side = rng.random(len(lost)) < 0.5
             a, b = np.delete(union, lost[side]), np.delete(union, lost[~side])
             assert linked(a, b, percent)
-            assert set(set_keys(a, percent / 100, plan)) & set(set_keys(b, percent / 100, plan))
+            assert set(set_keys(a, percent, seen)) & set(set_keys(b, percent, seen))

@@ -1,14 +1,13 @@
 """Near-duplicate groups by the Jaccard similarity of word shingles.
 
 Two texts link when the shingles they share are at least a given part of the
-shingles that either has. The result is exact up to hash collisions and a
-missed-link chance of 1e-12 per pair, and no step pairs up all members of a
-group of copies:
+shingles that either has. The result is exact up to hash collisions, and no
+step pairs up all members of a group of copies:
 
 1. Texts with equal shingle sets collapse to one representative.
-2. Each set emits keys: hashes of a few consecutive shingles in hash order.
-   Linked sets share a key, while unrelated texts hardly ever do, even when
-   they have a long passage in common.
+2. Each set emits its rarest shingles as keys, as many as it may lack in a
+   linked set and one more, so linked sets always share a key. Unrelated texts
+   hardly ever do: a passage that many texts have is frequent and comes last.
 3. Within each key, every set is compared with a few leaders first, which
    settles groups of copies in linear work.
 4. Where a key still joins sets of different groups, they meet in tiles of
@@ -30,51 +29,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_roots
+from .bucket_counts import BUCKETS, bucket_counts
 from .tables import id_and_text, kept
-from .text_arrays import STEP, distinct, groups, hash_words, mix, shingles, text_blocks
+from .text_arrays import distinct, groups, hash_words, mix, shingles, text_blocks
 
-MISSED = 1e-12
 TILE = 256
 STAR_ROUNDS = 2
 
 
-def key_plan(share: float) -> tuple[int, int, int]:
-    """Run length, number of leading shingles and largest prefix-keyed set.
+def set_keys(values: np.ndarray, percent: int, seen: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set; linked sets have at least one in common.
 
-    Of the first shingles of a linked pair's union, each is common with
-    probability ``share`` at least, so a run of common ones is missing from
-    ``lead`` of them with a chance below ``MISSED``. In unions above ``small``
-    that are shorter than ``lead`` a run must exist; sets up to ``small`` are
-    keyed by single shingles instead.
+    ``seen`` counts shingles in buckets. Any counts keep links, as all sets are
+    ordered alike; good ones keep unrelated sets apart.
     """
-    run = next(r for r in (3, 2, 1) if r == 1 or share - r * (1 - share) >= 0.15)
-    small = math.ceil(run / (share - run * (1 - share))) if run > 1 else 0
-    state = [1.0] + [0.0] * (run - 1)
-    lead = 0
-    while sum(state) > MISSED:
-        state = [sum(state) * (1 - share), *(p * share for p in state[:-1])]
-        lead += 1
-    return run, lead, small
-
-
-def set_keys(values: np.ndarray, share: float, plan: tuple[int, int, int]) -> np.ndarray:
-    """Keys of one sorted shingle set; linked sets have at least one in common."""
-    run, lead, small = plan
-    keys = []
-    if len(values) <= small / share:
-        keys.append(mix(values[:len(values) - math.ceil(share * len(values) - 1e-9) + 1]))
-    if len(values) > small:
-        head = values[:lead]
-        joined = head[:len(head) - run + 1].copy()
-        for k in range(1, run):
-            joined = joined * STEP + head[k:len(head) - run + 1 + k]
-        keys.append(mix(joined ^ np.uint64(run)))
-    return np.concatenate(keys)
-
-
-def _sets(size: int, lower: bool, share: float | None):
-    """Arrow mapper from texts to shingle sets, with keys if ``share`` is given."""
-    plan = key_plan(share) if share else None
+    lacking = len(values) - (percent * len(values) + 99) // 100
+    count = np.minimum(seen[(values % np.uint64(BUCKETS)).astype(np.int64)], (1 << 24) - 1).astype(np.uint64)
+    return values[np.argpartition(count << np.uint64(40) | values >> np.uint64(24), lacking)[:lacking + 1]]
+
+
+def _shingle_buckets(size: int, lower: bool):
+    """Buckets of the different shingles of each text, for counting them."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, bounds in text_blocks(batch.column("text")):
+            words = hash_words(data, bounds, lower)
+            for i in range(len(bounds) - 1):
+                yield (distinct(shingles(words, i, size)) % np.uint64(BUCKETS)).astype(np.int64)
+    return run
+
+
+def _sets(size: int, lower: bool, percent: int = 0, seen=None):
+    """Arrow mapper from texts to shingle sets, or to their sizes, sums and keys if ``seen`` is given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +68,7 @@ def _sets(size: int, lower: bool, share: float | None):
                 words = hash_words(data, bounds, lower)
                 sets = [distinct(shingles(words, i, size)) for i in range(len(bounds) - 1)]
                 ids = batch.column("id").slice(low, len(sets))
-                if plan is None:
+                if seen is None:
                     yield pa.RecordBatch.from_arrays(
                         [ids, pa.array([s.tobytes() for s in sets], pa.binary()),
                          pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["id", "values", "bits"])
@@ -91,7 +77,7 @@ def _sets(size: int, lower: bool, share: float | None):
                     [ids, pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
                      pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
-                     pa.array([set_keys(s, share, plan).view(np.int64) if len(s) else [] for s in sets],
+                     pa.array([set_keys(s, percent, seen.value).view(np.int64) if len(s) else [] for s in sets],
                               pa.list_(pa.int64()))],
                     ["id", "n_shingles", "sum_a", "sum_b", "keys"])
     return run
@@ -199,8 +185,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     share = percent / 100
     texts = id_and_text(docs, id_col, text_col)
+    seen = spark.sparkContext.broadcast(bucket_counts(texts.select("text"), _shingle_buckets(size, lower)))
     marks = kept(texts.mapInArrow(
-        _sets(size, lower, share), "id long, n_shingles long, sum_a long, sum_b long, keys array<long>"),
+        _sets(size, lower, percent, seen), "id long, n_shingles long, sum_a long, sum_b long, keys array<long>"),
         "shingle-keys")
     same = ["n_shingles", "sum_a", "sum_b"]
     firsts = kept(marks.where("n_shingles > 0").groupBy(*same)
@@ -211,7 +198,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = kept(keys.join(shared, "key"), "shared-keys")
     wanted = members.select("id").distinct()
-    sets = kept(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size, lower, None), "id long, values binary, bits binary")
+    sets = kept(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
                 .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")).dropDuplicates(["id"]), "shingle-sets")
 
     # Compare every member with one leader of its keys. Each further round takes new leaders in

@@ -26,12 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .bucket_counts import BUCKETS, bucket_counts
 from .tables import id_and_text, kept
 from .text_arrays import STEP, Words, hash_words, mix, text_blocks
 
 MARK = 32
-TERMS = 1 << 18
-SLICES = 16
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_WORDS = 3_000_000
@@ -103,10 +102,10 @@ def _terms(words: Words) -> tuple[list[bytes], np.ndarray]:
     """Term buckets of each text with how often they occur, and its topic."""
     texts = len(words.first) - 1
     owner = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(words.first))
-    both = np.sort(owner << np.uint64(18) | words.hashes % np.uint64(TERMS))
+    both = np.sort(owner << np.uint64(18) | words.hashes % np.uint64(BUCKETS))
     at = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])[:len(both)])
     times = np.minimum(np.diff(np.append(at, len(both))), 63).astype(np.uint32)
-    owner, term = both[at] >> np.uint64(18), (both[at] % np.uint64(TERMS)).astype(np.uint32)
+    owner, term = both[at] >> np.uint64(18), (both[at] % np.uint64(BUCKETS)).astype(np.uint32)
     bounds = np.searchsorted(owner, np.arange(texts + 1, dtype=np.uint64))
     topics = np.zeros(texts, np.int64)
     full = bounds[1:] > bounds[:-1]
@@ -138,33 +137,10 @@ def _measure(model, end_id: int):
     return run
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per term bucket in one task, in equal slices."""
-    seen = np.zeros(TERMS, np.int64)
-    for batch in batches:
-        for terms in batch.column("terms"):
-            seen[np.frombuffer(terms.as_buffer(), np.uint32) >> 6] += 1
-    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()),
-                                      pa.array([s.tobytes() for s in np.split(seen, SLICES)], pa.binary())], ["slice", "seen"])
-
-
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for name, seen in zip(batch.column("slice").to_pylist(), batch.column("seen")):
-            totals[name] = totals.get(name, 0) + np.frombuffer(seen.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([s.tobytes() for s in totals.values()], pa.binary())],
-                                     ["slice", "seen"])
-
-
-def document_frequencies(measured: DataFrame) -> np.ndarray:
-    """Number of documents per term bucket, over all of them; of fixed size."""
-    rows = (measured.select("terms").mapInArrow(_count_terms, "slice int, seen binary").repartition(SLICES, "slice")
-            .mapInArrow(_add_slices, "slice int, seen binary").collect())
-    seen = np.zeros((SLICES, TERMS // SLICES), np.int64)
-    for row in rows:
-        seen[row["slice"]] += np.frombuffer(row["seen"], np.int64)
-    return seen.ravel()
+def _term_buckets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Term buckets of each text."""
+    for terms in batch.column("terms"):
+        yield np.frombuffer(terms.as_buffer(), np.uint32) >> 6
 
 
 class Bm25Index:
@@ -301,7 +277,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
     measured = kept(texts.mapInArrow(_measure(model, end_id),
                                      "id long, tokens long, sums binary, terms binary, topic long"), "measured-documents")
     count, mean = measured.agg(F.count(F.lit(1)), F.avg("tokens")).first()
-    seen = document_frequencies(measured)
+    seen = bucket_counts(measured.select("terms"), _term_buckets)
     idf = context.broadcast(np.log1p((count - seen + 0.5) / (seen + 0.5)))
     shards = max(1, -(-count // shard_docs))
     return (measured.repartitionByRange(shards, "topic", "id").sortWithinPartitions("topic", "id")
