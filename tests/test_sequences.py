@@ -45,7 +45,19 @@ def test_sessions(spark, events, width):
 
 @pytest.mark.parametrize("width", [1, 9, 5000])
 def test_runs(spark, events, width):
-    plain = run_lengths(events, ["k"], order(), F.col("f"), "run", "first", F.col("id"))
-    chunked = run_lengths(events, ["k"], order(), F.col("f"), "run", "first", F.col("id"),
-                          chunk=F.floor(F.col("t") / width))
-    assert collect(chunked, ["id", "run", "first"]) == collect(plain, ["id", "run", "first"])
+    want, seen = [], {}
+    for k, _, i, flag in sorted(events.collect(), key=lambda r: (r["t"], r["id"])):
+        run, last = seen.get(k, ([], None))
+        want.append((i, len(run), run[0] if run else None, last))
+        seen[k] = (run + [i] if flag else [], i)
+    got = run_lengths(events, ["k"], order(), F.col("f"), "run", "first", F.col("id"), previous=("id",),
+                      chunk=F.floor(F.col("t") / width))
+    assert collect(got, ["id", "run", "first", "prev1_id"]) == sorted(want)
+
+
+def test_runs_and_sessions_join_one_small_table(spark, events):
+    chunk = F.floor(F.col("t") / 50)
+    for out in (run_lengths(events, ["k"], order(), F.col("f"), "run", "first", F.col("id"), previous=("id",), chunk=chunk),
+                sessionize(events, ["k"], F.col("t"), order(), F.lit(20), chunk=chunk)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 4 and plan.count("Join") == 1

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sequences import last_marked, row_index, with_previous
+from .sequences import chunks, earlier_chunks, join_chunks, split_keys
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
@@ -91,10 +91,10 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
     At most one slot is ever filled, so the waiting record is always the
     previous record of the key, and record i matches record i-1 exactly when
     they can pair and record i-1 did not itself match: inside each run of
-    pairable neighbours, every other record matches. That needs only
-    neighbours, positions and the last run start, which the chunked sequence
-    operators give with a key's records split into ``chunk``-wide time
-    buckets, so an order id with very many records is still spread out.
+    pairable neighbours, every other record matches. Records are scanned in
+    ``chunk``-wide time buckets; one table with a row per key and bucket tells
+    each bucket its neighbours' records and where the run it opens in began,
+    so an order id with very many records is still spread out.
 
     Returns one row per pair or lone record: ``key``, ``outcome``
     (``matched``, ``provider_missing`` for a lone app record, ``app_missing``
@@ -123,22 +123,30 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
     both = (both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_dup")))
     fwd = [F.col("_ts").asc(), F.col("_side").asc(), *order_cols, F.col("_dup").asc()]
-    rev = [F.col("_ts").desc(), F.col("_side").desc(),
-           *[F.col(f"_o{i}").desc_nulls_last() for i in range(len(order_cols))],
-           F.col("_dup").desc()]
-    bucket = F.floor(F.col("_ts") / F.lit(chunk))
-    tagged = with_previous(both, [key], fwd, ["_side", "_ts", "_app", "_prov"], prefix="_p",
-                           chunk=bucket)
-    tagged = tagged.withColumn("_pairable", F.coalesce(
-        (F.col("_p1__side") != F.col("_side")) & (F.col("_ts") - F.col("_p1__ts") <= F.lit(timeout)),
-        F.lit(False)))
-    tagged = row_index(tagged, [key], fwd, "_idx", chunk=bucket)
-    tagged = last_marked(tagged, [key], fwd, F.when(~F.col("_pairable"), F.col("_idx")), "_run_start",
-                         chunk=bucket)
-    tagged = tagged.withColumn(
-        "_matches_prev", F.col("_pairable") & (F.pmod(F.col("_idx") - F.col("_run_start"), F.lit(2)) == 1))
-    tagged = with_previous(tagged, [key], rev, ["_matches_prev"], prefix="_n", chunk=-bucket)
-    tagged = tagged.withColumn("_next_matches", F.coalesce(F.col("_n1__matches_prev"), F.lit(False)))
+
+    def pairable(first, second):
+        return F.coalesce((first["_side"] != second["_side"]) & (second["_ts"] - first["_ts"] <= F.lit(timeout)), F.lit(False))
+
+    tagged, w = split_keys(both, [key], fwd, F.floor(F.col("_ts") / F.lit(chunk)))
+    tagged = tagged.withColumn("_row", F.struct("_side", "_ts", "_app", "_prov")).withColumn("_mark", F.struct("_side", "_ts"))
+    tagged = tagged.withColumns({"_last": F.lag("_row").over(w), "_next": F.lead("_mark").over(w)})
+    # A run starts at each record that cannot pair with the one before it.
+    tagged = tagged.withColumn("_start", F.when((F.col("_rn") > 1) & ~pairable(F.col("_last"), F.col("_mark")), F.col("_rn")))
+    tagged = tagged.withColumn("_inside", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    table = (tagged.groupBy("_k", "_b")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min_by("_mark", "_rn").alias("_head"), F.max_by("_row", "_rn").alias("_tail"),
+                  F.max("_start").alias("_own"))
+             .withColumns({"_before": F.coalesce(F.sum("_n").over(earlier_chunks()), F.lit(0)),
+                           "_last_tail": F.lag("_tail").over(chunks()), "_next_head": F.lead("_head").over(chunks())})
+             .withColumn("_opens", F.when(~pairable(F.col("_last_tail"), F.col("_head")), F.col("_before") + 1))
+             .withColumn("_run", F.coalesce("_opens", F.max(F.coalesce(F.col("_before") + F.col("_own"), "_opens"))
+                                            .over(earlier_chunks())))
+             .select("_k", "_b", "_last_tail", "_next_head", (F.col("_before") - F.col("_run")).alias("_shift")))
+    tagged = join_chunks(tagged, table)
+    place = F.col("_rn") + F.coalesce(-F.col("_inside"), F.col("_shift"))
+    tagged = tagged.withColumns({"_matches_prev": place % 2 == 1, "_prev": F.coalesce("_last", "_last_tail")})
+    tagged = tagged.withColumn("_next_matches", ~F.col("_matches_prev") & pairable(
+        F.col("_mark"), F.coalesce("_next", "_next_head")))
     # One output row per pair (emitted by its second record) or lone record;
     # the first record of a pair emits nothing.
     matched = F.col("_matches_prev")
@@ -147,8 +155,8 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str, ts: str, timeout: i
                    F.when(matched, F.lit("matched"))
                    .when(F.col("_side") == 0, F.lit("provider_missing"))
                    .otherwise(F.lit("app_missing")).alias("outcome"),
-                   F.when(matched, F.coalesce("_app", "_p1__app")).otherwise(F.col("_app")).alias("_a"),
-                   F.when(matched, F.coalesce("_prov", "_p1__prov")).otherwise(F.col("_prov")).alias("_p")))
+                   F.when(matched, F.coalesce("_app", "_prev._app")).otherwise(F.col("_app")).alias("_a"),
+                   F.when(matched, F.coalesce("_prov", "_prev._prov")).otherwise(F.col("_prov")).alias("_p")))
     return out.select(key, "outcome",
                       F.col("_a.ts").alias(f"app_{ts}"),
                       *[F.col(f"_a.{c}").alias(f"app_{c}") for c in app_cols],

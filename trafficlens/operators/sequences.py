@@ -5,47 +5,42 @@ results never depend on input order.
 
 Without ``chunk`` they are windows partitioned by the key. With ``chunk`` (a
 value that never decreases along the order, e.g. a time bucket) a key's rows
-are split into chunks that are sorted and scanned in parallel, and what a
-chunk needs from the rows before it (the last few rows, the last marked
-value, the number of earlier rows) comes from a small table with one row per
-key and chunk. That table grows with the number of chunks, not with the
-rows, so a key holding a large share of the data no longer lands in one task.
+are split into chunks that are sorted and scanned in parallel. Each operator
+makes one pass over the chunks and one table with a row per key and chunk, in
+which it works out what a chunk needs from the rows before it, and joins that
+table once. The table grows with the number of chunks, not with the rows, so a
+key holding a large share of the data never lands in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _key_cond(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    cond = left["_b"] == right["_b"]
-    for k in key:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def chunks() -> WindowSpec:
+    """A key's chunks in order."""
+    return Window.partitionBy("_k").orderBy("_b")
 
 
-def _attach(d: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Join per-(key, chunk) values onto the rows (null-safe on the key)."""
-    t = table.select(*[F.col(k).alias(f"_t_{k}") for k in key], F.col("_b").alias("_t_b"),
-                     *[c for c in table.columns if c not in key and c != "_b"])
-    cond = F.col("_b") == F.col("_t_b")
-    for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
-    return d.join(t, cond, "left").drop(*[f"_t_{k}" for k in key], "_t_b")
+def earlier_chunks() -> WindowSpec:
+    return chunks().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _chunked(df: DataFrame, key: list[str], order: list[Column], chunk: Column):
-    d = df.withColumn("_b", chunk)
-    w = Window.partitionBy(*key, "_b").orderBy(*order)
+def split_keys(df: DataFrame, key: list[str], order: list[Column], chunk: Column | None) -> tuple[DataFrame, WindowSpec]:
+    """Add key ``_k``, chunk ``_b`` and position in the chunk ``_rn``, and give the chunk's window.
+
+    ``_k`` is a struct, which is never null, so joins on it match null keys and
+    keep the partitioning of the window.
+    """
+    d = df.withColumns({"_k": F.struct(*key), "_b": F.lit(0) if chunk is None else chunk})
+    w = Window.partitionBy("_k", "_b").orderBy(*order)
     return d.withColumn("_rn", F.row_number().over(w)), w
 
 
-def _earlier_chunks(key: list[str], rows: int | None = None):
-    w = Window.partitionBy(*key).orderBy("_b")
-    if rows is None:
-        return w.rowsBetween(Window.unboundedPreceding, -1)
-    return w.rowsBetween(-rows, -1)
+def join_chunks(d: DataFrame, table: DataFrame) -> DataFrame:
+    """Join per-chunk values onto the rows of ``split_keys``."""
+    return d.join(table, ["_k", "_b"], "left")
 
 
 def with_previous(df: DataFrame, key: list[str], order: list[Column], cols: list[str],
@@ -53,52 +48,21 @@ def with_previous(df: DataFrame, key: list[str], order: list[Column], cols: list
     """Add ``{prefix}{i}_{col}``: the value ``i`` rows earlier in the key."""
     if chunk is None:
         w = Window.partitionBy(*key).orderBy(*order)
-        out = df
-        for i in range(1, steps + 1):
-            for c in cols:
-                out = out.withColumn(f"{prefix}{i}_{c}", F.lag(F.col(c), i).over(w))
-        return out
-    d, w = _chunked(df, key, order, chunk)
+        return df.withColumns({f"{prefix}{i}_{c}": F.lag(c, i).over(w) for i in range(1, steps + 1) for c in cols})
+    d, w = split_keys(df, key, order, chunk)
+    d = d.withColumn("_row", F.struct(*cols))
+    d = d.withColumns({f"_p{i}": F.lag("_row", i).over(w) for i in range(1, steps + 1)})
+    # The last rows of a chunk, latest first; a short chunk is followed by those before it.
+    tail = F.array("_row", *[f"_p{i}" for i in range(1, steps)])
+    tails = d.groupBy("_k", "_b").agg(F.max_by(tail, "_rn").alias("_tail"))
+    carried = F.flatten(F.reverse(F.collect_list("_tail").over(chunks().rowsBetween(-steps, -1))))
+    table = tails.select("_k", "_b", F.filter(carried, lambda row: row.isNotNull()).alias("_carry"))
+    d = join_chunks(d, table)
+    out = {}
     for i in range(1, steps + 1):
-        for c in cols:
-            d = d.withColumn(f"{prefix}{i}_{c}", F.lag(F.col(c), i).over(w))
-    # The last `steps` rows of every chunk, then for each chunk the last
-    # `steps` rows of the (at most `steps`) non-empty chunks before it.
-    size = F.count(F.lit(1)).over(Window.partitionBy(*key, "_b"))
-    tails = (d.withColumn("_size", size).where(F.col("_rn") > F.col("_size") - steps)
-             .groupBy(*key, "_b")
-             .agg(F.sort_array(F.collect_list(F.struct("_rn", *[F.col(c) for c in cols]))).alias("_tail")))
-    carry = tails.select(*key, "_b", F.flatten(F.collect_list("_tail").over(
-        _earlier_chunks(key, steps))).alias("_carry"))
-    d = _attach(d, carry, key)
-    for i in range(1, steps + 1):
-        idx = F.size("_carry") - (F.lit(i) - F.col("_rn"))
-        for c in cols:
-            name = f"{prefix}{i}_{c}"
-            earlier = F.when(idx >= 1, F.try_element_at("_carry", idx)[c])
-            d = d.withColumn(name, F.when(F.col("_rn") > i, F.col(name)).otherwise(earlier))
-    return d.drop("_b", "_rn", "_carry")
-
-
-def last_marked(df: DataFrame, key: list[str], order: list[Column], marker: Column, out_col: str,
-                inclusive: bool = True, chunk: Column | None = None) -> DataFrame:
-    """Add ``out_col``: the last non-null ``marker`` at or before (or strictly
-    before, with ``inclusive=False``) each row of the key."""
-    end = 0 if inclusive else -1
-    if chunk is None:
-        w = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out_col, F.last(marker, ignorenulls=True).over(w))
-    d, w = _chunked(df, key, order, chunk)
-    d = d.withColumn("_mark", marker)
-    d = d.withColumn("_inside", F.last("_mark", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, end)))
-    per_chunk = (d.groupBy(*key, "_b")
-                 .agg(F.max_by("_mark", F.when(F.col("_mark").isNotNull(), F.col("_rn"))).alias("_m")))
-    carry = per_chunk.select(*key, "_b", F.last("_m", ignorenulls=True).over(
-        _earlier_chunks(key)).alias("_carried"))
-    d = _attach(d, carry, key)
-    return (d.withColumn(out_col, F.coalesce("_inside", "_carried"))
-            .drop("_b", "_rn", "_mark", "_inside", "_carried"))
+        row = F.coalesce(F.col(f"_p{i}"), F.get("_carry", F.lit(i) - F.col("_rn")))
+        out |= {f"{prefix}{i}_{c}": row[c] for c in cols}
+    return d.withColumns(out).drop("_k", "_b", "_rn", "_row", "_carry", *[f"_p{i}" for i in range(1, steps + 1)])
 
 
 def row_index(df: DataFrame, key: list[str], order: list[Column], out_col: str = "_idx",
@@ -106,12 +70,11 @@ def row_index(df: DataFrame, key: list[str], order: list[Column], out_col: str =
     """Add ``out_col``: the 1-based position of each row in its key."""
     if chunk is None:
         return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    d, _ = _chunked(df, key, order, chunk)
-    counts = d.groupBy(*key, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.select(*key, "_b", F.coalesce(F.sum("_n").over(_earlier_chunks(key)),
-                                                  F.lit(0)).alias("_before"))
-    d = _attach(d, before, key)
-    return d.withColumn(out_col, (F.col("_before") + F.col("_rn")).cast("long")).drop("_b", "_rn", "_before")
+    d, _ = split_keys(df, key, order, chunk)
+    counts = d.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    table = counts.select("_k", "_b", F.coalesce(F.sum("_n").over(earlier_chunks()), F.lit(0)).alias("_before"))
+    return (join_chunks(d, table).withColumn(out_col, (F.col("_before") + F.col("_rn")).cast("long"))
+            .drop("_k", "_b", "_rn", "_before"))
 
 
 def sessionize(df: DataFrame, key: list[str], ts: Column, order: list[Column],
@@ -120,31 +83,64 @@ def sessionize(df: DataFrame, key: list[str], ts: Column, order: list[Column],
 
     A session starts at a key's first row and at every row whose gap to the
     previous row of the key exceeds ``gap`` (an exactly equal gap continues
-    the session). ``ts`` is the time and ``order`` the total order.
+    the session). ``ts`` is the time, which never decreases along ``order``.
     """
-    d = with_previous(df.withColumn("_ts", ts), key, order, ["_ts"], prefix="_p", chunk=chunk)
-    prev = F.col("_p1__ts")
-    start = F.when(prev.isNull() | ((F.col("_ts") - prev) > gap), F.col("_ts"))
-    return last_marked(d, key, order, start, session_col, chunk=chunk).drop("_ts", "_p1__ts")
-
-
-def run_lengths(df: DataFrame, key: list[str], order: list[Column], flag: Column,
-                run_col: str = "run_before", start_col: str | None = None,
-                start_value: Column | None = None, chunk: Column | None = None) -> DataFrame:
+    d = df.withColumn("_ts", ts)
+    if chunk is None:
+        w = Window.partitionBy(*key).orderBy(*order)
+        starts = F.coalesce(F.col("_ts") - F.lag("_ts").over(w) > gap, F.lit(True))
+        return (d.withColumn("_start", F.when(starts, F.col("_ts")))
+                .withColumn(session_col, F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .drop("_ts", "_start"))
+    d, w = split_keys(d, key, order, chunk)
+    d = d.withColumn("_start", F.when(F.col("_ts") - F.lag("_ts").over(w) > gap, F.col("_ts")))
+    d = d.withColumn("_inside", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Whether a chunk's first row starts a session shows against the last row of the chunk before.
+    table = (d.groupBy("_k", "_b").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"), F.max("_start").alias("_own"))
+             .withColumn("_opens", F.when(F.coalesce(F.col("_first") - F.lag("_last").over(chunks()) > gap, F.lit(True)),
+                                          F.col("_first")))
+             .select("_k", "_b", F.coalesce("_opens", F.max(F.coalesce("_own", "_opens")).over(earlier_chunks())).alias("_carry")))
+    return (join_chunks(d, table).withColumn(session_col, F.coalesce("_inside", "_carry"))
+            .drop("_k", "_b", "_rn", "_ts", "_start", "_inside", "_carry"))
+
+
+def run_lengths(df: DataFrame, key: list[str], order: list[Column], flag: Column, run_col: str = "run_before",
+                start_col: str = "run_start", start_value: Column | None = None,
+                previous: tuple[str, ...] = (), chunk: Column | None = None) -> DataFrame:
     """Add ``run_col``: how many rows directly before each row have ``flag`` true.
 
-    With ``start_col``, also add ``start_value`` taken at the first row of
-    that run (null when the run is empty).
+    Also adds ``start_col``, the ``start_value`` of the first row of that run
+    (null when the run is empty), and ``prev1_{col}``, the value one row
+    earlier, for each column in ``previous``.
     """
-    d = df.withColumn("_flag", F.coalesce(flag, F.lit(False)))
-    d = row_index(d, key, order, "_idx", chunk=chunk)
-    d = last_marked(d, key, order, F.when(~F.col("_flag"), F.col("_idx")), "_break",
-                    inclusive=False, chunk=chunk)
-    d = d.withColumn(run_col, (F.col("_idx") - 1 - F.coalesce(F.col("_break"), F.lit(0))).cast("long"))
-    if start_col is not None:
-        d = with_previous(d, key, order, ["_flag"], prefix="_pf", chunk=chunk)
-        first_of_run = F.col("_flag") & F.coalesce(~F.col("_pf1__flag"), F.lit(True))
-        d = last_marked(d, key, order, F.when(first_of_run, start_value), "_start",
-                        inclusive=False, chunk=chunk)
-        d = d.withColumn(start_col, F.when(F.col(run_col) > 0, F.col("_start"))).drop("_start", "_pf1__flag")
-    return d.drop("_flag", "_idx", "_break")
+    value = F.lit(None).cast("string") if start_value is None else start_value
+    d, w = split_keys(df.withColumns({"_flag": F.coalesce(flag, F.lit(False)), "_value": F.struct(value.alias("v")),
+                                      "_row": F.struct(F.lit(True).alias("_any"), *previous)}), key, order, chunk)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns({"_stop": F.when(~F.col("_flag"), F.col("_rn")), "_prev": F.lag("_row").over(w),
+                       "_opens": F.when(F.col("_flag") & ~F.lag("_flag").over(w), F.col("_value"))})
+    d = d.withColumns({"_break": F.max("_stop").over(before), "_start": F.last("_opens", ignorenulls=True).over(before)})
+
+    ends = (d.groupBy("_k", "_b")
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("_stop").alias("_last_stop"), F.max_by("_row", "_rn").alias("_last_row"),
+                 F.min_by("_value", "_rn").alias("_head"),
+                 F.max_by("_opens", F.when(F.col("_opens").isNotNull(), F.col("_rn"))).alias("_last_opens"))
+            .withColumn("_before", F.coalesce(F.sum("_n").over(earlier_chunks()), F.lit(0)))
+            .withColumn("_run", F.col("_before") - F.coalesce(
+                F.max(F.col("_before") + F.col("_last_stop")).over(earlier_chunks()), F.lit(0)))
+            # Where the run that reaches the end of the chunk starts, if it starts in this chunk.
+            .withColumn("_begins", F.when(F.col("_last_stop") < F.col("_n"), F.col("_last_opens"))
+                        .when(F.col("_last_stop").isNull() & (F.col("_run") == 0), F.col("_head"))))
+    table = ends.select("_k", "_b", "_run", F.lag("_last_row").over(chunks()).alias("_carried_row"),
+                        F.when(F.col("_run") > 0, F.last("_begins", ignorenulls=True).over(earlier_chunks()))
+                        .otherwise(F.col("_head")).alias("_carried_start"))
+    d = join_chunks(d, table)
+    inside = F.col("_break").isNotNull()
+    length = F.col("_rn") - 1 + F.when(inside, -F.col("_break")).otherwise(F.col("_run"))
+    row = F.coalesce("_prev", "_carried_row")
+    d = d.withColumns({run_col: length.cast("long"), **{f"prev1_{c}": row[c] for c in previous}})
+    if start_value is not None:
+        start = F.when(inside, F.col("_start")).otherwise(F.col("_carried_start"))
+        d = d.withColumn(start_col, F.when(F.col(run_col) > 0, start["v"]))
+    return d.drop("_k", "_b", "_rn", "_flag", "_value", "_row", "_stop", "_prev", "_opens", "_break", "_start",
+                  "_run", "_carried_row", "_carried_start")

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.sequences import run_lengths, with_previous
+from ..operators.sequences import run_lengths
 from .logins import events, user_chunk
 
 SCORING_START = dt.datetime(2025, 6, 4, tzinfo=dt.timezone.utc)
@@ -25,8 +25,8 @@ PRIOR_WEIGHT = 2.0
 def login_features(evts: DataFrame) -> DataFrame:
     """Add prior-only features per login: prev_fail, gap_bucket, run_bucket."""
     order = [F.col("ts"), F.col("line_no")]
-    runs = run_lengths(evts, ["user_id"], order, F.col("is_failure"), "run_before", chunk=user_chunk())
-    prev = with_previous(runs, ["user_id"], order, ["ts", "is_failure"], chunk=user_chunk())
+    prev = run_lengths(evts, ["user_id"], order, F.col("is_failure"), "run_before", previous=("ts", "is_failure"),
+                       chunk=user_chunk())
     gap = F.unix_seconds("ts") - F.unix_seconds("prev1_ts")
     gap_bucket = (F.when(F.col("prev1_ts").isNull(), "first").when(gap < 10, "lt10s")
                   .when(gap < 60, "lt60s").when(gap < 600, "lt10m").otherwise("later"))

@@ -126,10 +126,9 @@ def success_after_failure_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     evts = events(spark, base_dir)
     order = [F.col("ts"), F.col("line_no")]
     runs = run_lengths(evts, ["user_id"], order, F.col("is_failure"), "run_failures",
-                       start_col="first_fail_ts", start_value=F.col("ts"), chunk=user_chunk())
-    prev = with_previous(runs, ["user_id"], order, ["ts"], chunk=user_chunk())
+                       start_col="first_fail_ts", start_value=F.col("ts"), previous=("ts",), chunk=user_chunk())
     within = (F.unix_micros("ts") - F.unix_micros("prev1_ts")) <= GUESS_WITHIN_S * MICROS_PER_SECOND
-    return (prev.where((F.col("status") == "success") & (F.col("run_failures") >= GUESS_RUN) & within)
+    return (runs.where((F.col("status") == "success") & (F.col("run_failures") >= GUESS_RUN) & within)
             .select("user_id", F.col("line_no").alias("success_line_no"),
                     F.col("ts").alias("success_ts"), "ip", "run_failures", "first_fail_ts"))
 

@@ -76,8 +76,8 @@ def _release(spark: SparkSession, root: str, batch_id: int, mark, pending: DataF
     alerts.select("user_id", "first_fail_time", "first_line_no", "last_fail_time", "last_line_no",
                   "warning_msg").write.mode("overwrite").parquet(_path(root, "alerts", batch_id))
     order = [F.col("ts").desc(), F.col("line_no").desc()]
-    new_tail = (row_index(seq.drop("_new"), ["user_id"], order, "_k", chunk=-user_chunk())
-                .where(F.col("_k") <= RUN_LENGTH - 1).drop("_k"))
+    new_tail = (row_index(seq.drop("_new"), ["user_id"], order, "_from_end", chunk=-user_chunk())
+                .where(F.col("_from_end") <= RUN_LENGTH - 1).drop("_from_end"))
     new_tail.write.mode("overwrite").parquet(_path(root, "state/tail", batch_id))
     held.write.mode("overwrite").parquet(_path(root, "state/pending", batch_id))
     spark.createDataFrame([(mark,)], "mark timestamp").write.mode("overwrite").parquet(
