@@ -8,7 +8,7 @@ monitor or crawler is spread over many tasks. Clustering uses Spark ML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_SECOND, utc_hour
@@ -100,11 +100,7 @@ def client_behavior_clusters(spark: SparkSession, base_dir: str, k: int = CLUSTE
 def traffic_anomaly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """10 s windows whose volume or error share is unusual for the URL and hour of day.
 
-    The baseline per URL and hour of day is the mean and spread of the URL's
-    non-empty windows at that hour over all days, and the URL's overall error
-    share. A window is flagged when its volume is ``ANOMALY_Z`` deviations
-    above the baseline (and at least ``ANOMALY_MIN_REQUESTS``), or when its
-    error share exceeds the URL's by ``ERROR_JUMP`` with ``ERROR_MIN`` errors.
+    See :func:`unusual_windows` for the rule.
     """
     req, resp = exchange_sides(records(spark, base_dir))
     rows = (req.where(F.col("url").isNotNull() & F.col("event_ts").isNotNull())
@@ -113,22 +109,30 @@ def traffic_anomaly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     windows = (rows.groupBy("url", tumbling_end(F.col("event_ts"), ANOMALY_WINDOW_S).alias("window_end"))
                .agg(F.count(F.lit(1)).alias("requests"),
                     F.count(F.when(F.col("is_error"), 1)).alias("errors")))
-    # Hour of day (UTC) of the window's start.
+    return unusual_windows(windows)
+
+
+def unusual_windows(windows: DataFrame) -> DataFrame:
+    """Windows (``url``, ``window_end``, ``requests``, ``errors``) that stand out.
+
+    The baseline per URL and hour of day (UTC) is the mean and spread of the
+    URL's non-empty windows at that hour over all days, and their error share.
+    A window is flagged when its volume is ``ANOMALY_Z`` deviations above the
+    mean (and at least ``ANOMALY_MIN_REQUESTS``), or when its error share
+    exceeds the usual one by ``ERROR_JUMP`` with ``ERROR_MIN`` errors.
+    """
     start_s = F.unix_seconds("window_end") - F.lit(ANOMALY_WINDOW_S)
     windows = windows.withColumn("hod", F.floor(F.pmod(start_s, F.lit(86400)) / 3600))
-    base = Window.partitionBy("url", "hod")
-    per_url = Window.partitionBy("url")
-    scored = (windows
-              .withColumn("mean", F.avg("requests").over(base))
-              .withColumn("std", F.stddev_pop("requests").over(base))
-              .withColumn("url_error_share", F.sum("errors").over(per_url) / F.sum("requests").over(per_url))
+    usual = windows.groupBy("url", "hod").agg(F.avg("requests").alias("mean"), F.stddev_pop("requests").alias("std"),
+                                              (F.sum("errors") / F.sum("requests")).alias("usual_error_share"))
+    scored = (windows.join(usual, ["url", "hod"])
               .withColumn("volume_z", F.when(F.col("std") > 0, (F.col("requests") - F.col("mean")) / F.col("std"))
                           .otherwise(F.lit(0.0)))
               .withColumn("error_share", F.col("errors") / F.col("requests")))
     volume = (F.col("volume_z") >= ANOMALY_Z) & (F.col("requests") >= ANOMALY_MIN_REQUESTS)
-    errs = ((F.col("error_share") - F.col("url_error_share")) >= ERROR_JUMP) & (F.col("errors") >= ERROR_MIN)
+    errs = ((F.col("error_share") - F.col("usual_error_share")) >= ERROR_JUMP) & (F.col("errors") >= ERROR_MIN)
     reason = (F.when(volume & errs, F.lit("both")).when(volume, F.lit("volume"))
               .when(errs, F.lit("errors")))
     return (scored.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("window_end", "url", "requests", "errors", "volume_z", "error_share",
-                    "url_error_share", "reason"))
+                    "usual_error_share", "reason"))

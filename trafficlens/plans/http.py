@@ -17,7 +17,7 @@ from ..functions.times import (MICROS_PER_SECOND, event_time_from_text, utc_day,
                                utc_minute)
 from ..functions.urls import host_of_address, is_static_asset, referer_path
 from ..operators.arrival import max_before
-from ..operators.ranking import top_n
+from ..operators.ranking import number_rows, top_n
 from ..operators.sequences import sessionize, with_previous
 from ..operators.windows import pane_index, sliding_counts, tumbling_end
 from ..sources.tables import read_table
@@ -523,6 +523,5 @@ def referer_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of pages over the weighted referer-to-URL link graph."""
     from ..operators.graph import pagerank
     ranks = pagerank(spark, referer_links(records(spark, base_dir)), "from_url", "to_url", "links")
-    order = Window.orderBy(F.col("rank").desc(), F.col("node").asc())
-    return ranks.select(F.col("node").alias("url"), "rank",
-                        F.row_number().over(order).cast("long").alias("pos"))
+    return number_rows(ranks, [F.col("rank").desc(), F.col("node").asc()], "pos").select(
+        F.col("node").alias("url"), "rank", "pos")
