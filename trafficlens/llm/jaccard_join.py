@@ -198,8 +198,15 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = kept(keys.join(shared, "key"), "shared-keys")
     wanted = members.select("id").distinct()
-    sets = kept(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
-                .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")).dropDuplicates(["id"]), "shingle-sets")
+    # Only ids that several rows have need a shuffle to leave one set each.
+    repeated = marks.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
+
+    sets = kept(sets_of(wanted.join(repeated, "id", "left_anti"))
+                .union(sets_of(wanted.join(repeated, "id", "left_semi")).dropDuplicates(["id"]))
+                .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")), "shingle-sets")
 
     # Compare every member with one leader of its keys. Each further round takes new leaders in
     # the keys whose members are still apart, so that the tiles below have little left to do.
