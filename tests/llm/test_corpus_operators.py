@@ -124,6 +124,25 @@ def test_repeated_chunks_keep_their_first_place(spark):
     assert all(got[i + 3].text == t for i, t in enumerate(ODD_TEXTS)) and got[0].key == "kept"
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join(words(rng, 8))
+    rows, want = [], {}
+    for i in range(60):
+        shared = [line() for _ in range((2, 3, 5)[i % 3])]
+        if i % 4 == 0:
+            shared.insert(1, "")
+        around = [[line() for _ in range(4)] for _ in range(4)]
+        rows += [(i, "\n".join(around[0] + shared + around[1])), (100 + i, "\n".join(around[2] + shared + around[3]))]
+        want |= {i: (rows[-2][1], 0), 100 + i: ("\n".join(around[2] + around[3]), len(shared))}
+    one = line()
+    # A single shared line stays, and a repeat never takes lines from its own first place.
+    rows += [(200, f"{line()}\n{one}\n{line()}"), (201, f"{line()}\n{one}\n{line()}"), (202, "\n".join(["again"] * 5))]
+    want |= {200: (rows[-3][1], 0), 201: (rows[-2][1], 0), 202: ("again\nagain", 3)}
+    got = drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
+
+
 def plain_passages(rows, window):
     seen, out = set(), {}
     for i, text in sorted(rows):
