@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from trafficlens.llm import hilbert_shards as curve
+from trafficlens.llm import packing
 from trafficlens.llm.fingerprints import changed_paragraphs, fingerprint, fingerprint_likeness
 from trafficlens.llm.hash_forest import nearest_vectors
 from trafficlens.llm.html_text import main_text, main_texts
@@ -197,6 +198,27 @@ def test_toxicity_sees_through_spelling(spark):
     assert all(0 <= scores[i] < 0.4 for i, _ in clean)
 
 
+@pytest.mark.parametrize("matrix_docs", [0, packing.MATRIX_DOCS])
+def test_long_texts_find_related_ones(monkeypatch, matrix_docs):
+    monkeypatch.setattr(packing, "MATRIX_DOCS", matrix_docs)
+    rng = np.random.default_rng(12)
+    # Every text has 200 words of its own and some of 300 common ones; each ten texts share 15 words of a topic.
+    texts = [np.unique([*range(1000 + 200 * i, 1200 + 200 * i), *range(400 + 15 * (i // 10), 415 + 15 * (i // 10)),
+                        *rng.integers(0, 300, 60)]) for i in range(100)]
+    times = [rng.integers(1, 5, len(t)) for t in texts]
+    lengths = np.array([t.sum() for t in times])
+    seen = np.bincount(np.concatenate(texts))
+    idf = np.log1p((100 - seen + 0.5) / (seen + 0.5))
+    index = packing.Bm25Index([(t << 6 | n).astype(np.uint32) for t, n in zip(texts, times)], lengths, lengths.mean(), idf)
+    for seed in range(0, 100, 7):
+        used = np.arange(100) == seed
+        scores = [sum(idf[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * lengths[i] / lengths.mean()))
+                      for t, n in zip(texts[i], times[i]) if t in texts[seed]) for i in range(100)]
+        got = index.neighbours(seed, used).tolist()
+        assert {i // 10 for i in got[:9]} == {seed // 10}
+        assert np.allclose(np.array(scores)[got], sorted((s for i, s in enumerate(scores) if i != seed), reverse=True), rtol=1e-4)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -31,8 +31,9 @@ from .tables import id_and_text, kept
 from .text_arrays import STEP, Words, hash_words, mix, text_blocks
 
 MARK = 32
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
+COMMON = 20  # a term in more than one of so many documents is scored by matrix products
+MATRIX_DOCS = 8192
 CACHED_WORDS = 3_000_000
 _tokenizers: dict[int, "WordIds"] = {}
 
@@ -144,26 +145,53 @@ def _term_buckets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 class Bm25Index:
-    """Inverted index of one shard's documents."""
+    """Inverted index of one shard's documents.
+
+    Nearly all postings belong to a few common terms. What those add to the
+    score of every two documents is worked out at once, unless the shard is so
+    large that this would need too much memory.
+    """
 
     def __init__(self, terms: list[np.ndarray], lengths: np.ndarray, mean: float, idf: np.ndarray) -> None:
-        self.terms, self.idf = terms, idf
-        all_terms = np.concatenate(terms) if terms else np.empty(0, np.uint32)
-        docs = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        order = np.argsort(all_terms >> 6, kind="stable")
-        self.term, self.doc = (all_terms >> 6)[order], docs[order]
-        times = (all_terms & 63)[order].astype(float)
-        norm = K1 * (1 - B + B * lengths[self.doc] / mean)
-        self.weight = idf[self.term] * times * (K1 + 1) / (times + norm)
+        packed = np.concatenate(terms) if terms else np.empty(0, np.uint32)
+        self.first = np.cumsum([0, *map(len, terms)])
+        doc = np.repeat(np.arange(len(terms)), np.diff(self.first))
+        names, term, count = np.unique(packed >> 6, return_inverse=True, return_counts=True)
+        times = (packed & 63).astype(float)
+        norm = K1 * (1 - B + B * lengths[doc] / mean)
+        weight = idf[names[term]] * times * (K1 + 1) / (times + norm)
+        order = np.argsort(term, kind="stable")
+        self.doc, self.weight = doc[order], weight[order]
+        # Where the postings of each document's terms begin, and how many are still to be looked up.
+        begin, left = np.cumsum(count) - count, count.copy()
+        self.shared = None
+        if len(terms) <= MATRIX_DOCS:
+            common = count * COMMON > len(terms)
+            often = order[common[term[order]]]
+            self.shared = self._products((np.cumsum(common) - 1)[term[often]], doc[often], weight[often], len(terms))
+            left[common] = 0
+        self.begin, self.left = begin[term], left[term]
+
+    @staticmethod
+    def _products(row: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int, step: int = 512) -> np.ndarray:
+        """What common terms, numbered by ``row``, add to the score of each document for each seed."""
+        total = np.zeros((docs, docs), np.float32)
+        for low in range(0, int(row[-1]) + 1 if len(row) else 0, step):
+            a, b = np.searchsorted(row, [low, low + step])
+            weights = np.zeros((step, docs), np.float32)
+            weights[row[a:b] - low, doc[a:b]] = weight[a:b]
+            total += (weights > 0).astype(np.float32).T @ weights
+        return total
 
     def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share telling terms with one, the best first."""
-        own = self.terms[doc] >> 6
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.idf[own], QUERY_TERMS)[:QUERY_TERMS]]
-        low, high = np.searchsorted(self.term, own), np.searchsorted(self.term, own, "right")
-        at = np.concatenate([np.arange(a, b) for a, b in zip(low, high)]) if len(own) else np.empty(0, np.int64)
+        """Unused documents that share terms with one, the best by all its terms first."""
+        own = slice(self.first[doc], self.first[doc + 1])
+        left = self.left[own]
+        ends = np.cumsum(left)
+        at = np.repeat(self.begin[own] - ends + left, left) + np.arange(left.sum())
         scores = np.bincount(self.doc[at], self.weight[at], len(used))
+        if self.shared is not None:
+            scores = scores + self.shared[doc]
         scores[used] = 0
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
@@ -188,10 +216,10 @@ def fill_windows(lengths: np.ndarray, index: Bm25Index, window: int) -> Iterator
                 queue.append(seed)
             doc, start = queue.pop(), 0
             used[doc] = True
-        if room == window:
-            # A new window: what follows should be close to what opens it.
-            queue = index.neighbours(doc, used)[::-1].tolist()
         rest = int(lengths[doc]) - start
+        if room == window and rest <= window:
+            # What follows should be close to what opens the window; a longer rest leaves no room for others.
+            queue = index.neighbours(doc, used)[::-1].tolist()
         take = rest if rest <= room else room // MARK * MARK
         if take:
             yield doc, start, take, number, window - room
