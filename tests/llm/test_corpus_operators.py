@@ -219,6 +219,21 @@ def test_long_texts_find_related_ones(monkeypatch, matrix_docs):
         assert np.allclose(np.array(scores)[got], sorted((s for i, s in enumerate(scores) if i != seed), reverse=True), rtol=1e-4)
 
 
+def test_toxicity_finds_where_spaced_words_begin(spark):
+    # Made-up chatter with two insults in the labelled texts.
+    rng = random.Random(11)
+    common = ("you are a an the and to of in it is was that this for on with he she they we have had not but at by from "
+              "some time day good man woman house morning radio music garden water people never always idea ion").split()
+    chat = lambda n: " ".join(rng.choice(common) for _ in range(n))
+    docs = [(i, f"{chat(30)} you {('idiot', 'moron')[i % 8 // 4]} {chat(5)}" if i % 4 == 0 else chat(36)) for i in range(800)]
+    asked = ["you are a m o r o n", "y o u i d i o t", "id iot", "you are an id iot.", "he is a mor on", "1 d 1 0 t", "i d i o o o t"]
+    clean = ["you are a m a n", "g o o d m o r n i n g", "it is in the gar den", "he had an idea", "a b c"]
+    table = spark.createDataFrame(docs + [(1000 + i, t) for i, t in enumerate(asked + clean)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    scores = {r.text: r.score for r in fit_toxicity(table, labels).score(table.where("doc_id >= 1000")).collect()}
+    assert all(scores[t] > 0.6 for t in asked) and all(scores[t] < 0.4 for t in clean), scores
+
+
 def test_packing_is_an_exact_round_trip(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -1,9 +1,10 @@
 """Toxicity scores that see through obfuscated spelling.
 
-Abuse hides behind "1d10t", "i d i o t" or "idiooot". Each suspicious token is
-read as the output of a noisy channel: its characters span a lattice of letters
-they may stand for, letters that were doubled, and separators that were put in
-between. A Viterbi search under a character language model of the corpus picks
+Abuse hides behind "1d10t", "i d i o t", "id iot" or "idiooot". Each suspicious
+token is read as the output of a noisy channel: its characters span a lattice of
+letters they may stand for, letters that were doubled, and separators that were
+put in between. Short neighbouring tokens share one lattice, in which each space
+is a real one or was put in. A Viterbi search under a character language model of the corpus picks
 the likeliest original, and the restored words are scored by stems whose
 documents were labelled toxic. Tokens without anything to restore have one path
 through their lattice and are taken as they are.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,10 +33,18 @@ SWAP, DROP_REPEAT, DROP_SIGN, DROP_SEPARATOR = -0.7, -2.5, -9.0, -0.2
 
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…“”„‘’«»¿¡–—"
 OPENERS = EDGES.replace("$", "").replace("@", "")  # these two may stand for a word's first letter
+_PIECE = r"(?![0-9@$!|+]{2,4}(?![A-Za-z0-9@$!|+]))[A-Za-z0-9@$!|+]{1,4}"
+#: Neighbouring tokens of up to four characters, which may be parts of a word; longer numbers are none.
+SHORT_RUN = re.compile(rf"(?<![^\s\"'(]){_PIECE}(?:[ \t]+{_PIECE})+(?=[.,;:?!)\"'…]*(?!\S))")
+#: A word with a space after every letter.
 SPACED = re.compile(r"(?<!\S)[A-Za-z0-9@$!|+](?:[ \t]+[A-Za-z0-9@$!|+]){2,}(?!\S)")
 LONG_RUN = re.compile(r"(.)\1{2,}")
+DOUBLED = re.compile(r"(.)\1+")
 REPEATS = re.compile(r"(.)\1")
 
+CONTEXT = 16  # tokens on either side that have a say in where a word begins, and the most in one
+DOUBT = 3.0  # how much less likely than the best reading a word may be
+
 SYMBOLS = 28  # a word's edge, a to z, any other letter
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
@@ -68,37 +78,59 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
+#: Log-probabilities by three symbols, as nested lists, which are faster to look up one by one than an array.
+Letters = list[list[list[float]]]
+
+
 def _symbol(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
 
-def restore(token: str, letters: np.ndarray) -> str:
-    """The likeliest original of a lower-case token."""
+def likeliest(token: str, letters: Letters) -> tuple[float, str]:
+    """The likeliest original of lower-case tokens, after its log-probability.
+
+    A space between them may have been put in; a line end is a real one.
+    """
     token = LONG_RUN.sub(r"\1\1", token)
-    paths = {(0, 0): (0.0, "")}
+    paths = {(0, 0): (0.0, None)}
     before = ""
     for char in token:
         if char.isalpha():
-            options = [(char, 0.0)]
+            options = [(char, _symbol(char), 0.0)]
+        elif char == "\n":
+            options = [("\n", 0, 0.0)]
+        elif char == " ":
+            options = [(" ", 0, 0.0), ("", 0, DROP_SEPARATOR)]
         elif char in LOOKALIKES:
-            options = [*((c, SWAP) for c in LOOKALIKES[char]), ("", DROP_SIGN)]
+            options = [*((c, _symbol(c), SWAP) for c in LOOKALIKES[char]), ("", 0, DROP_SIGN)]
         else:
-            options = [("", DROP_SEPARATOR)]
-        if char == before:
-            options.append(("", DROP_REPEAT))
-        before = char
-        longer: dict[tuple[int, int], tuple[float, str]] = {}
+            options = [("", 0, DROP_SEPARATOR)]
+        if not char.isspace():
+            if char == before:
+                options.append(("", 0, DROP_REPEAT))
+            before = char
+        longer: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
-            for letter, cost in options:
-                state, total = ((a, b), score + cost) if not letter else (
-                    (b, _symbol(letter)), score + cost + letters[a, b, _symbol(letter)])
+            after = letters[a][b]
+            for letter, symbol, cost in options:
+                state, total = ((b, symbol), score + cost + after[symbol]) if letter else ((a, b), score + cost)
                 if state not in longer or total > longer[state][0]:
-                    longer[state] = (total, text + letter)
+                    longer[state] = (total, (text, letter) if letter else text)
         paths = longer
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    score, text = max(((score + letters[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])
+    found = []
+    while text:
+        text, letter = text
+        found.append(letter)
+    return score, "".join(reversed(found))
 
 
-def restored_word(word: str, letters: np.ndarray) -> str:
+def restore(token: str, letters: Letters) -> str:
+    """The likeliest original of a lower-case token."""
+    return likeliest(token, letters)[1]
+
+
+def restored_word(word: str, letters: Letters) -> str:
     """A word without signs around it, restored if anything in it looks disguised."""
     core = word.lower().rstrip(EDGES).lstrip(OPENERS)
     if core.isalpha():
@@ -115,12 +147,34 @@ def spaced_words(text: str) -> Iterator[str]:
         yield "".join(match[0].split())
 
 
+def joined_words(run: str, letters: Letters, heads: tuple[str, ...]) -> Iterator[str]:
+    """Words that short neighbouring tokens may make up, if they begin with one of ``heads``.
+
+    Tokens are taken as one word if the letter model finds no better reading of
+    the tokens around it; for single letters, which are seldom words, a nearly
+    as likely one will do. ``heads`` have no doubled letters.
+    """
+    tokens = run.lower().rstrip(EDGES).split()
+    for at in range(len(tokens) - 1):
+        rest = "".join(tokens[at:at + CONTEXT])
+        if rest.isalpha() and not DOUBLED.sub(r"\1", rest).startswith(heads):
+            continue
+        near = tokens[max(0, at - CONTEXT):at], tokens[at:at + 2 * CONTEXT]
+        best = likeliest(" ".join(near[0] + near[1]), letters)[0]
+        for size in range(2, min(len(near[1]), CONTEXT) + 1):
+            parts = " ".join(near[0]), "".join(near[1][:size]), " ".join(near[1][size:])
+            score, text = likeliest("\n".join(filter(None, parts)), letters)
+            single = all(len(token) == 1 for token in near[1][:size])
+            if score >= best - (DOUBT if single else 0.0):
+                yield text.split("\n")[bool(near[0])]
+
+
 def stems(word: str) -> tuple[str, ...]:
     """A word and the beginnings by which its inflected forms are known."""
     return (word[:4], word[:5], word[:6], word) if len(word) > 6 else tuple(word[:n] for n in range(4, len(word) + 1)) or (word,)
 
 
-def _count_stems(letters: np.ndarray, explained: frozenset[str]):
+def _count_stems(letters: Letters, explained: frozenset[str]):
     """Arrow mapper from labelled texts to the stems of each task, with their documents.
 
     Texts with an ``explained`` stem say nothing about their other words.
@@ -128,10 +182,11 @@ def _count_stems(letters: np.ndarray, explained: frozenset[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, toxic = Counter(), Counter()
+        restored = lru_cache(CACHED_WORDS)(lambda word: restored_word(word, letters))
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = {*text.split(), *spaced_words(text)}
-                found = {s for w in words for s in stems(restored_word(w, letters)) if s}
+                words = {*map(restored, [*text.split(), *spaced_words(text)])}
+                found = {s for w in words for s in stems(w) if s}
                 if not explained.isdisjoint(found):
                     continue
                 seen.update(found)
@@ -157,14 +212,16 @@ def _near_copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 class StemWeights(dict):
     """Toxicity of words, worked out once per word while it is remembered."""
 
-    def __init__(self, weights: dict[str, float], letters: np.ndarray) -> None:
+    def __init__(self, weights: dict[str, float], letters: Letters) -> None:
         super().__init__()
         self.weights, self.letters = weights, letters
+        self.heads = tuple({DOUBLED.sub(r"\1", stem)[:3] for stem in weights})
 
     def __missing__(self, word: str) -> float:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        value = max((self.weights.get(s, 0.0) for s in stems(restored_word(word, self.letters))), default=0.0)
+        words = joined_words(word, self.letters, self.heads) if len(word.split()) > 1 else [restored_word(word, self.letters)]
+        value = max((self.weights.get(s, 0.0) for w in words for s in stems(w)), default=0.0)
         self[word] = value
         return value
 
@@ -172,7 +229,7 @@ class StemWeights(dict):
 class ToxicityModel:
     """Letter model and stem weights; small enough to travel with every task."""
 
-    def __init__(self, letters: np.ndarray, weights: dict[str, float], base: float) -> None:
+    def __init__(self, letters: Letters, weights: dict[str, float], base: float) -> None:
         self.letters, self.weights, self.base = letters, weights, base
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -195,7 +252,7 @@ class ToxicityModel:
 
 def text_score(text: str, known: StemWeights, base: float) -> float:
     """The strongest word's weight, raised a little by every further one."""
-    hits = [w for w in map(known.__getitem__, {*text.split(), *spaced_words(text)}) if w]
+    hits = [w for w in map(known.__getitem__, {*text.split(), *SHORT_RUN.findall(text)}) if w]
     return 1 - (1 - max(hits)) * 0.9 ** (len(hits) - 1) if hits else base
 
 
@@ -213,7 +270,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     have none of those, and dropped below ``least``. Without any label the
     score is 0 throughout.
     """
-    letters = letter_model(docs, text_col)
+    letters = letter_model(docs, text_col).tolist()
     marked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropDuplicates(["id"])
     part = min(1.0, sample_rows / max(1, marked.count()))
