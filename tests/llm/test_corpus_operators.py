@@ -112,6 +112,23 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in got} == {1: want, 2: ""}
 
 
+def test_page_text_keeps_all_sections():
+    # Made-up pages; one part of each article holds most of its text.
+    long = " ".join(["The river rose again, and the bridge was closed."] * 30)
+    short = "A short lead, with a comma."
+    page = "<html><body><div class=menu><a href=/a>One</a></div>{}<footer>All rights, reserved.</footer></body></html>"
+    sections = f"<h1>Floods</h1><div class=lead>{short}</div><div class=body><p>{long}</p></div><section><p>{short}</p></section>"
+    for frame in ("article", "main"):
+        assert main_text(page.format(f"<{frame}>{sections}</{frame}>")) == f"Floods {short} {long} {short}"
+    for tag, inner in (("ul", f"<li>{long}</li>"), ("pre", long), ("blockquote", f"<p>{long}</p>")):
+        for frame in ("article", "div"):
+            html = page.format(f"<{frame}><p>{short}</p><{tag}>{inner}</{tag}><p>{short}</p></{frame}>")
+            assert main_text(html) == f"{short} {long} {short}", (frame, tag)
+    line = long[:480].strip()
+    story = f"<div class=story><div class=one>{f'<p>{line}</p>' * 4}</div><div class=two><p>{line}</p></div></div>"
+    assert main_text(page.format(story)) == " ".join([line] * 5)
+
+
 def test_repeated_chunks_keep_their_first_place(spark):
     rng = random.Random(4)
     lines = [" ".join(words(rng, 8)) for _ in range(60)]

@@ -4,8 +4,9 @@ Text nodes that share a root-to-leaf tag path have the same role on a page:
 paragraphs of an article are long and punctuated, menu entries are short links.
 Length, punctuation and link share are summed per path, smoothed with the paths
 next to it in page order, fused into one score and compared with a threshold
-taken from the page itself. The content is what lies in the smallest element
-around the paths above the threshold.
+taken from the page itself. The content is what lies in the article or main
+element with most of the text above the threshold, or else in the smallest
+element around all of it.
 """
 
 from __future__ import annotations
@@ -46,7 +47,10 @@ recommended related replies reply responses search share sharing sidebar signup
 subscription taboola toolbar tags warning widget widgets alert""".split())
 #: The same for elements that may also open an article.
 HEADS = {"header", "head", "top", "topbar"}
-SHARE_IN_CONTENT = 0.75
+#: Elements that are a part of a text and never its frame.
+PARTS = {"p", "li", "td", "th", "tr", "tbody", "table", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "figure", "details",
+         "h1", "h2", "h3", "h4", "h5", "h6"}
+SHARE_IN_ARTICLE = 0.75
 
 
 @dataclass
@@ -201,11 +205,13 @@ def main_text(html: str | None) -> str:
         path = page.paths[p]
         path.inside += (path.length - path.linked) * strong[p]
         page.paths[path.parent].inside += path.inside
-    enough, top = SHARE_IN_CONTENT * page.paths[0].inside, 0
-    for p in range(1, len(page.paths)):
-        path = page.paths[p]
-        if path.parent == top and path.inside >= enough > 0 and path.tag not in ("p", "li", "td", "th", "tr"):
-            top = p
+    enough = SHARE_IN_ARTICLE * page.paths[0].inside
+    top = next((p for p, path in enumerate(page.paths) if path.tag in ("article", "main") and path.inside >= enough > 0), 0)
+    if not top:
+        for p, path in enumerate(page.paths[1:], 1):
+            # Going further in must leave no strong path outside.
+            if path.parent == top and path.inside == page.paths[top].inside > 0 and path.tag not in PARTS:
+                top = p
     within = [p == top for p in range(len(page.paths))]
     for p in range(1, len(page.paths)):
         within[p] |= within[page.paths[p].parent]
