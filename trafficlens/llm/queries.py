@@ -14,6 +14,7 @@ from .jaccard_join import jaccard_groups
 from .line_chunks import drop_repeated_chunks
 from .mixing import mix_sources
 from .packing import pack_documents
+from .source_divergence import source_divergence
 from .substring_dedup import drop_repeated_passages
 from .tables import corpus_table, kept
 from .toxicity import fit_toxicity
@@ -94,3 +95,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """What stays of every document without 20-word runs that start earlier."""
     docs = corpus_table(spark, base_dir, "documents")
     return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark a source."""
+    return source_divergence(corpus_table(spark, base_dir, "documents"))

@@ -84,8 +84,8 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Wor
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds), data, bounds)
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a string column into runs of whole texts of about 256 KB.
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a string column into runs of whole texts of about ``block_bytes``.
 
     Yields the first row, the UTF-8 bytes and the texts' bounds in them. Null
     texts are empty.
@@ -96,7 +96,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     low = 0
     while low < len(column):
-        high = max(low + 1, int(np.searchsorted(at, at[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(at, at[low] + block_bytes, "right")) - 1)
         yield low, raw[at[low]:at[high]], at[low:high + 1] - at[low]
         low = high
 
