@@ -14,6 +14,7 @@ from .jaccard_join import jaccard_groups
 from .line_chunks import drop_repeated_chunks
 from .mixing import mix_sources
 from .packing import pack_documents
+from .quality_rules import fails_base_rules, text_quality
 from .source_divergence import source_divergence
 from .substring_dedup import drop_repeated_passages
 from .tables import corpus_table, kept
@@ -100,3 +101,11 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
 def source_term_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that mark a source."""
     return source_divergence(corpus_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether to keep it."""
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", text_quality("text").alias("quality"))
+    return (docs.withColumn("base_failed", fails_base_rules(F.col("quality")))
+            .select("doc_id", "quality.*", "base_failed").withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
+            .drop("in_band"))
