@@ -81,17 +81,12 @@ def quarantine_records(recs: DataFrame) -> DataFrame:
 def route_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """One route per record: request, response, other_platform or invalid.
 
-    Write each route to its own output with :func:`write_routes`.
+    A stream of them is written apart by :mod:`trafficlens.streaming.routes`.
     """
     return (J.route_records(records(spark, base_dir), PLATFORM)
             .select("record_id", "platform", "route"))
 
 
-def write_routes(routed: DataFrame, path: str) -> None:
-    """Write routed records, one folder per route."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
-
-
 def invalid_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly counts of undecodable records by reason, with their share."""
     tagged = (J.unwrap_envelope(records(spark, base_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import top_n
 from ..operators.windows import sliding_counts
-from ..plans.clicks import CLICK_SLIDE_S, CLICK_TOP, CLICK_WINDOW_S
+from ..plans.clicks import BAND_AFTER_MS, BAND_BEFORE_MS, CLICK_SLIDE_S, CLICK_TOP, CLICK_WINDOW_S
 from .state import read_part, start_batches, write_batch
 
 CLICK_KEY = ["user_name", "url", "ts_ms"]
@@ -63,3 +63,31 @@ def distinct_clicks_so_far(spark: SparkSession, root: str) -> DataFrame:
         cond = eq if cond is None else cond & eq
     return distinct.join(copies, cond).select(*[distinct[c] for c in CLICK_KEY],
                                               copies["copies"].cast("long").alias("copies"))
+
+
+def order_clicks(orders: DataFrame, clicks: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Join two streams: each order with the user's clicks from 5 s before to 10 s after it.
+
+    Both sides stay in Spark's state store until ``lateness`` and the time band
+    have passed. A time bucket in the join key spreads a busy user's state over
+    many tasks.
+    """
+    width = BAND_BEFORE_MS + BAND_AFTER_MS + 1
+    bucket = lambda ms: F.floor(ms / F.lit(width))
+    o = (orders.select(F.col("user_name").alias("_user"), "order_id", F.col("ts_ms").alias("order_ts_ms"),
+                       F.timestamp_millis("ts_ms").alias("_order_ts")).withWatermark("_order_ts", lateness)
+         .withColumn("_near", F.explode(F.sequence(bucket(F.col("order_ts_ms") - BAND_BEFORE_MS), bucket(F.col("order_ts_ms") + BAND_AFTER_MS)))))
+    c = (clicks.select("user_name", "url", F.col("ts_ms").alias("click_ts_ms"), bucket(F.col("ts_ms")).alias("_bucket"),
+                       F.timestamp_millis("ts_ms").alias("_click_ts")).withWatermark("_click_ts", lateness))
+    near = F.expr(f"_user = user_name AND _near = _bucket AND _click_ts >= _order_ts - INTERVAL {BAND_BEFORE_MS // 1000} SECONDS "
+                  f"AND _click_ts <= _order_ts + INTERVAL {BAND_AFTER_MS // 1000} SECONDS")
+    return o.join(c, near).select("user_name", "order_id", "order_ts_ms", "url", "click_ts_ms")
+
+
+def start_order_clicks(orders: DataFrame, clicks: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                       processing_time: str = "5 seconds"):
+    """Write the pairs of two live streams to ``output``, each exactly once."""
+    writer = (order_clicks(orders, clicks).writeStream.format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()

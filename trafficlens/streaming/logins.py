@@ -29,6 +29,7 @@ from ..operators.sequences import row_index
 from ..plans.logins import LATE_BOUND_S, LINE_CHUNK, RUN_LENGTH, failure_runs, user_chunk
 from ..sources.login_csv import valid_events
 from ..sources.tables import LOGIN_CSV_LINES
+from .state import carried
 
 EVENT_COLS = ["line_no", "user_id", "ip", "status", "ts", "is_failure"]
 FLUSH_BATCH = 1 << 40
@@ -39,28 +40,11 @@ def _path(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch_id={batch_id}")
 
 
-def _read_if_there(spark: SparkSession, path: str, schema=None):
-    """Read a parquet folder, or return None when it was never written."""
-    from pyspark.errors import AnalysisException
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _previous(spark: SparkSession, root: str, batch_id: int):
     """Mark, held-back events and per-user tails left by the previous batch."""
-    prev = batch_id - 1
+    marks = carried(spark, root, "state/mark", batch_id, "mark timestamp").first()
     schema = valid_events(spark.createDataFrame([], LOGIN_CSV_LINES)).schema
-    empty = spark.createDataFrame([], schema)
-    marks = None if batch_id == 0 else _read_if_there(spark, _path(root, "state/mark", prev))
-    if marks is None:
-        return None, empty, empty
-    mark = marks.first()[0]
-    pending = spark.read.schema(schema).parquet(_path(root, "state/pending", prev))
-    tail = spark.read.schema(schema).parquet(_path(root, "state/tail", prev))
-    return mark, pending, tail
+    return (marks[0] if marks else None, *(carried(spark, root, part, batch_id, schema) for part in ("state/pending", "state/tail")))
 
 
 def _release(spark: SparkSession, root: str, batch_id: int, mark, pending: DataFrame,

@@ -17,27 +17,17 @@ from ..operators.arrival import max_before
 from ..operators.windows import tumbling_end
 from ..plans.http import (ARRIVAL_CHUNK_US, STATUS_LATENESS_S, STATUS_WINDOW_S, responses_of,
                           status_class)
-from .state import batch_path, read_part, start_batches, write_batch
-
-
-def _carried(spark: SparkSession, root: str, batch_id: int):
-    if batch_id == 0:
-        return None
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(batch_path(root, "mark", batch_id - 1)).first()[0]
-    except AnalysisException:
-        return None
+from .state import read_part, start_batches, write_batch
+from .windows import as_time, newest_before, save_newest
 
 
 def start_status_windows(records: DataFrame, root: str, checkpoint: str, **trigger):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        carried = F.lit(_carried(spark, root, batch_id)).cast("timestamp")
+        before = newest_before(batch.sparkSession, root, batch_id)
         resp = responses_of(batch, keep=("arrival_ts",)).where(F.col("event_ts").isNotNull())
         chunk = F.floor(F.unix_micros("arrival_ts") / F.lit(ARRIVAL_CHUNK_US))
         judged = (max_before(resp, F.col("event_ts"), [F.col("arrival_ts"), F.col("record_id")], chunk)
-                  .withColumn("seen_max", F.greatest("seen_max", carried)))
+                  .withColumn("seen_max", F.greatest("seen_max", as_time(before))))
         end = tumbling_end(F.col("event_ts"), STATUS_WINDOW_S)
         late = (F.unix_micros("seen_max")
                 >= F.unix_micros(end) + F.lit(STATUS_LATENESS_S * MICROS_PER_SECOND))
@@ -45,7 +35,7 @@ def start_status_windows(records: DataFrame, root: str, checkpoint: str, **trigg
                   .groupBy(end.alias("window_end"), status_class(F.col("status_code")).alias("status_class"))
                   .agg(F.count(F.lit(1)).alias("responses")))
         write_batch(counts, root, "counts", batch_id)
-        write_batch(resp.agg(F.greatest(F.max("event_ts"), carried).alias("mark")), root, "mark", batch_id)
+        save_newest(resp, before, root, batch_id)
     return start_batches(records, handle, checkpoint, **trigger)
 
 

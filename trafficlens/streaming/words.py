@@ -1,7 +1,7 @@
 """Running word counts as Structured Streaming, resumable from a checkpoint.
 
 Each micro-batch numbers its own occurrences of every word in (line_id, pos)
-order and adds the word's count from all earlier batches, kept per batch as
+order and adds the word's count so far, which the previous batch left as
 state (see :mod:`.state`). Lines must arrive in line-id order across batches.
 """
 
@@ -10,23 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.words import running_counts, tokens_of
-from .state import read_part, start_batches, write_batch
+from ..plans.words import running_counts, word_counts
+from .state import carried, read_part, start_batches, write_batch
 
 
 def start_running_counts(lines: DataFrame, root: str, checkpoint: str, **trigger):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        here = running_counts(batch)
-        earlier = read_part(spark, root, "word_counts", before=batch_id)
-        if earlier is not None:
-            before = earlier.groupBy("word").agg(F.sum("n").alias("_before"))
-            here = (here.join(before, "word", "left")
-                    .withColumn("n", F.col("n") + F.coalesce(F.col("_before"), F.lit(0)))
-                    .drop("_before"))
+        before = carried(batch.sparkSession, root, "word_counts", batch_id, "word string, n long")
+        here = (running_counts(batch).join(before.withColumnRenamed("n", "_before"), "word", "left")
+                .withColumn("n", F.col("n") + F.coalesce(F.col("_before"), F.lit(0))))
         write_batch(here.select("line_id", "pos", "word", F.col("n").cast("long").alias("n")),
                     root, "running", batch_id)
-        write_batch(tokens_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n")),
+        write_batch(before.unionByName(word_counts(batch)).groupBy("word").agg(F.sum("n").alias("n")),
                     root, "word_counts", batch_id)
     return start_batches(lines, handle, checkpoint, **trigger)
 
