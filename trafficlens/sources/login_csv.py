@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table
+from .text_files import numbered_lines
 
 # Valid epoch-second range: 2000-01-01T00:00:00Z inclusive to 2100-01-01 exclusive.
 MIN_EPOCH_S = 946684800
@@ -54,15 +55,32 @@ def read_login_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "login_csv_lines")
 
 
-def read_login_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw login CSV files as lines: no header, no quoting, no inference.
+def load_login_files(spark: SparkSession, path: str, output: str) -> None:
+    """Load login CSV files into a typed table, with invalid lines set apart.
 
-    Each file line becomes one row of ``file_name`` and ``line``; parse them
-    with :func:`parse_lines`.
+    Files are read in one pass, without header or quoting. See
+    :func:`loaded_events` and :func:`quarantined_lines` for the two tables.
     """
-    return (spark.read.text(path)
-            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                    F.col("value").alias("line")))
+    parsed = parse_lines(numbered_lines(spark, path))
+    part = F.when(F.col("reason").isNull(), "events").otherwise("quarantine")
+    (parsed.withColumns({"part": part, "line": F.when(F.col("reason").isNotNull(), F.col("line"))})
+     .write.partitionBy("part").parquet(output))
+
+
+def _loaded(spark: SparkSession, output: str, part: str, columns: str) -> DataFrame:
+    rows = spark.read.schema(f"{columns}, part string").parquet(output)
+    return rows.where(F.col("part") == part).drop("part")
+
+
+def loaded_events(spark: SparkSession, output: str) -> DataFrame:
+    """The valid events, each with its file and line."""
+    return _loaded(spark, output, "events", "file_name string, file_line long, user_id long, ip string, status string, "
+                                            "ts timestamp, is_failure boolean")
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that are no events, with the reason."""
+    return _loaded(spark, output, "quarantine", "file_name string, file_line long, line string, reason string")
 
 
 def valid_events(lines: DataFrame) -> DataFrame:

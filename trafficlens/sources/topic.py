@@ -26,6 +26,11 @@ def read_topic_stream(spark: SparkSession, brokers: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
+    return topic_records(raw)
+
+
+def topic_records(raw: DataFrame) -> DataFrame:
+    """HTTP-dump records from the columns that a broker delivers."""
     return raw.select(
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),
         F.col("topic"), F.col("partition").alias("kafka_partition"),
@@ -47,8 +52,23 @@ def read_record_files_stream(spark: SparkSession, folder: str, name_glob: str =
     return reader.parquet(folder)
 
 
+def write_topic_files(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = False):
+    """Write a stream of ``key``/``value`` strings to a topic that is a folder of files.
+
+    The folder's log names the files of every finished batch, so readers see
+    each message exactly once, also after a stop.
+    """
+    writer = (messages.select("key", "value").writeStream.format("parquet").option("path", folder)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def write_topic(messages: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Write a stream of ``key``/``value`` strings to a Kafka topic."""
+    """Write a stream of ``key``/``value`` strings to a Kafka topic.
+
+    A batch cut off by a failure is sent again, so readers that need each
+    message once must drop repeats.
+    """
     return (messages.select("key", "value").writeStream.format("kafka")
             .option("kafka.bootstrap.servers", brokers).option("topic", topic)
             .option("checkpointLocation", checkpoint).start())

@@ -17,6 +17,7 @@ from ..functions.times import MICROS_PER_DAY, MICROS_PER_SECOND
 from ..functions.urls import host_of_address
 from ..session import scratch_path
 from ..sources.tables import stream_table
+from ..sources.topic import write_topic_files
 
 CHECKPOINT_INTERVAL = "5 seconds"
 RECORD_COLUMNS = ["record_id", "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]
@@ -31,19 +32,23 @@ def start_ingest(records: DataFrame, output: str, checkpoint: str, available_now
     return writer.start()
 
 
+def _stop_and_resume(start) -> None:
+    """Run ``start(available_now)`` until its first batch is done, then resume it for the rest."""
+    first = start(False)
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.1)
+    first.stop()
+    start(True).awaitTermination()
+
+
 def checkpointed_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy the records table as a stream into a new table and read it back.
 
     The run is cut in two: the first query stops after its first batch, the
     second resumes from the checkpoint; the table holds every record once.
     """
-    out = scratch_path(spark, "topic-copy")
-    ckpt = scratch_path(spark, "topic-copy-checkpoint")
-    first = start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt)
-    while first.isActive and not first.recentProgress:
-        time.sleep(0.1)
-    first.stop()
-    start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt, available_now=True).awaitTermination()
+    out, ckpt = scratch_path(spark, "topic-copy"), scratch_path(spark, "topic-copy-checkpoint")
+    _stop_and_resume(lambda now: start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt, now))
     return spark.read.parquet(out).select(*RECORD_COLUMNS)
 
 
@@ -75,12 +80,11 @@ def request_messages(records: DataFrame) -> DataFrame:
 
 
 def publish_decoded_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The messages a publishing job writes (see :func:`start_publish`)."""
-    from ..sources.tables import read_table
-    return request_messages(read_table(spark, base_dir, "http_dump_records"))
+    """Publish the decoded requests to a topic of files and read the topic.
 
-
-def start_publish(records: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Publish decoded requests of a record stream to a topic, resuming from a checkpoint."""
-    from ..sources.topic import write_topic
-    return write_topic(request_messages(records), brokers, topic, checkpoint)
+    As with the copy above, the run is stopped and resumed.
+    """
+    topic, ckpt = scratch_path(spark, "requests-topic"), scratch_path(spark, "requests-topic-checkpoint")
+    _stop_and_resume(lambda now: write_topic_files(
+        request_messages(stream_table(spark, base_dir, "http_dump_records")), topic, ckpt, now))
+    return spark.read.schema("key string, value string").parquet(topic)
