@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from .times import event_time_from_text
 from .urls import host_of_address, normalize_url
 
-ENVELOPE_SCHEMA = "fields string, message string"
+# The platform is read as a variant, which keeps its JSON type.
+ENVELOPE_SCHEMA = "struct<fields: struct<source_platform: variant>, message: string>"
 
 # A message is read as a map of its top-level keys to raw values: strings come
 # unquoted, anything else as its JSON text. Key presence (``method`` even with
@@ -39,23 +40,24 @@ ROUTE_OTHER = "other_platform"
 ROUTE_INVALID = "invalid"
 
 
-def _digits_as(text: Column, type_name: str) -> Column:
-    """A JSON integer, or a string of ASCII digits, as a number; else null."""
-    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(type_name))
-
-
-def _whole_object(text: Column) -> Column:
-    """The text if nothing follows its JSON object; the parser would skip that."""
-    return F.when(text.rlike(r"\}\s*\z"), text)
+def _one_object(text: Column, schema: str) -> Column:
+    """The JSON object that makes up the whole text, or null.
 
+    The parser ignores what follows an object, but not what follows it inside
+    an array, so the text is read as the only element of one.
+    """
+    closed = F.when(F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")), text)
+    found = F.from_json(F.concat(F.lit("["), closed, F.lit("]")), f"array<{schema}>")
+    # The lambda's argument is parsed once, however often it is used.
+    return F.get(F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, F.get(objects, 0))), 0)
 
-def _string_platform(fields: Column) -> Column:
-    """``source_platform`` of a parsed ``fields`` object, if it is a JSON string.
 
-    The parser writes nested objects without spaces, so a string value follows
-    its key directly.
-    """
-    return F.when(fields.contains('"source_platform":"'), F.from_json(fields, "source_platform string")["source_platform"])
+def _number(name: str, type_name: str) -> Column:
+    """A message field that is a JSON integer or a string of ASCII digits, as a number; else null."""
+    text = F.col("msg").getItem(name)
+    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json("message"), f"$.{name}", "variant"))
+    return (F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(type_name))
+            .when(text.rlike(r"^-[0-9]+\z"), F.when(json_type != "STRING", text.try_cast(type_name))))
 
 
 def header_value(header: Column, name: str) -> Column:
@@ -80,10 +82,10 @@ def unwrap_envelope(records: DataFrame, value_col: str = "value") -> DataFrame:
     columns are produced by a generator, which filters on them cannot be
     pushed below, so routing filters reuse the parse instead of repeating it.
     """
-    env = records.withColumn("_env", F.from_json(_whole_object(F.col(value_col)), ENVELOPE_SCHEMA))
-    parsed = F.struct(_string_platform(F.col("_env.fields")).alias("platform"),
-                      F.col("_env.message").alias("message"),
-                      F.from_json(_whole_object(F.col("_env.message")), MESSAGE_SCHEMA).alias("msg"))
+    env = records.withColumn("_env", F.explode_outer(F.array(_one_object(F.col(value_col), ENVELOPE_SCHEMA))))
+    platform, message = F.col("_env.fields.source_platform"), F.col("_env.message")
+    parsed = F.struct(F.when(F.schema_of_variant(platform) == "STRING", platform.cast("string")).alias("platform"),
+                      message.alias("message"), _one_object(message, MESSAGE_SCHEMA).alias("msg"))
     return env.select(*records.columns, F.inline(F.array(parsed)))
 
 
@@ -110,8 +112,8 @@ def invalid_reason() -> Column:
     """First reason a raw record cannot be decoded, or null when it can."""
     v = F.col("value")
     return (F.when(v.isNull(), F.lit("null_value"))
-            .when(F.json_object_keys(_whole_object(v)).isNull(), F.lit("not_json_object"))
-            .when(F.col("platform").isNull(), F.lit("no_platform"))
+            .when(F.col("platform").isNull(), F.when(_one_object(v, MESSAGE_SCHEMA).isNull(), F.lit("not_json_object"))
+                  .otherwise(F.lit("no_platform")))
             .when(F.col("msg").isNull(), F.lit("bad_message")))
 
 
@@ -133,7 +135,7 @@ def decode_requests(records: DataFrame, platform: str = DEFAULT_PLATFORM,
     return (routed.where(F.col("route") == ROUTE_REQUEST)
             .select(
                 "record_id", *keep,
-                _digits_as(field("seq"), "bigint").alias("seq"),
+                _number("seq", "bigint").alias("seq"),
                 field("src").alias("src"),
                 field("dest").alias("dest"),
                 field("method").alias("method"),
@@ -153,12 +155,12 @@ def decode_responses(records: DataFrame, platform: str = DEFAULT_PLATFORM,
     return (routed.where(F.col("route") == ROUTE_RESPONSE)
             .select(
                 "record_id", *keep,
-                _digits_as(field("seq"), "bigint").alias("seq"),
+                _number("seq", "bigint").alias("seq"),
                 field("src").alias("src"),
                 field("dest").alias("dest"),
                 host_of_address(field("dest")).alias("client"),
                 event_time_from_text(field("timestamp"), zone_offset).alias("event_ts"),
-                _digits_as(field("statusCode"), "int").alias("status_code"),
+                _number("statusCode", "int").alias("status_code"),
                 field("body").alias("body"),
                 F.coalesce(field("body") == F.lit("fail"), F.lit(False)).alias("is_failure"),
             ))

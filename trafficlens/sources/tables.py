@@ -64,7 +64,14 @@ WORD_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+CLICK_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    *CLICK_LOG.fields,
+    T.StructField("arrival_ms", T.LongType()),
+])
+
 SCHEMAS = {
+    "click_arrivals": CLICK_ARRIVALS,
     "http_dump_records": HTTP_DUMP_RECORDS,
     "login_csv_lines": LOGIN_CSV_LINES,
     "click_log": CLICK_LOG,
