@@ -195,8 +195,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                   .select(*same, "first.id", "first.keys").where("id IS NOT NULL"), "distinct-sets")
 
     keys = firsts.select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = kept(keys.join(shared, "key"), "shared-keys")
+    # Near copies share many keys. Keys with the same members say the same, so one of them is enough.
+    shared = (keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
+              .where("members > 1").groupBy("lead", "members", "who").agg(F.min("key").alias("key")))
+    members = kept(keys.join(shared.select("key"), "key"), "shared-keys")
     wanted = members.select("id").distinct()
     # Only ids that several rows have need a shuffle to leave one set each.
     repeated = marks.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id")
