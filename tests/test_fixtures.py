@@ -179,8 +179,7 @@ def test_sales_board_fixture(spark):
             ("games", 10.0, at(15, 59, 59)), ("tools", 1.005, at(15, 59, 59)),
             ("books", 1.0, at(16, 0, 0)), (None, 5.0, at(15, 0, 0)), ("toys", float("nan"), at(15, 0, 0))]
     df = spark.createDataFrame(rows, "category string, price double, ts timestamp")
-    s = df.where(F.col("category").isNotNull() & ~F.isnan("price")).withColumn("amount", F.col("price").cast("decimal(18,6)"))
-    b = sales.board(s)
+    b = sales.board(sales.with_openings(sales.per_tick(sales.real_sales(df))))
     first = [(r["rank"], r["category"], float(r["total"]), float(r["grand_total"]), r["as_of_text"])
              for r in b.where(F.col("as_of") == at(15, 59, 59)).orderBy("rank").collect()]
     assert first == [(1, "books", 10.0, 12.68, "2025-06-02 23:59:59"), (2, "toys", 2.68, 12.68, "2025-06-02 23:59:59")]
