@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -92,6 +93,18 @@ def test_forest_finds_most_neighbours(spark):
     assert found[5][:2] == [7, 1400]
 
 
+def test_repeated_rows_are_one_neighbour(spark):
+    rows = np.random.default_rng(4).standard_normal((60, 8)).tolist()
+    df = spark.createDataFrame([*enumerate(rows), *enumerate(rows[:30]), (3, rows[50])], "vec_id long, v array<double>")
+    got = nearest_vectors(df, df.where("vec_id < 4"), "vec_id", "v").orderBy("query_id", "rank").collect()
+    for q in range(3):
+        far = np.linalg.norm(np.array(rows) - rows[q], axis=1)
+        far[3] = min(far[3], far[50])
+        assert [r.id for r in got if r.query_id == q] == [i for i in np.argsort(far, kind="stable") if i != q][:10]
+    assert len({r.id for r in got if r.query_id == 3}) == 10 and len(got) == 40
+    assert nearest_vectors(df.limit(0), df, "vec_id", "v").count() == 0
+
+
 # Made up for the test: a page whose parts are marked in different ways.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><h2>Site</h2></header><div class="main-menu"><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></div>
@@ -129,6 +142,23 @@ def test_page_text_keeps_all_sections():
     assert main_text(page.format(story)) == " ".join([line] * 5)
 
 
+def test_page_text_keeps_headings_without_an_article():
+    # Made-up pages without an article element.
+    long = " ".join(["The river rose again, and the bridge was closed."] * 30)
+    menu = "<div id=x1><a href=/a>One</a> <a href=/b>Two</a></div>"
+    assert main_text(f"<body>{menu}<h1>Floods</h1><div class=text><p>{long}</p></div></body>") == f"Floods {long}"
+    story = f"<div><h1>Floods</h1><div class=lead>A short lead</div><div class=body>{long}</div></div>"
+    assert main_text(f"<body>{menu}{story}<footer>All rights, reserved.</footer></body>") == f"Floods A short lead {long}"
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<a ", "<a b=\"", "<a b='", "<div>", "<p><div>", "<!", "<![", "<li><div>", "<a b=\"'", "</div ", "&lt", "<table><td>"):
+        start = time.process_time()
+        main_text(part * (100_000 // len(part)))
+        assert time.process_time() - start < 3, part
+    assert main_text("<p class=x\">It's here.</p><p title='a>b' id=c>1 < 2</p>") == "It's here. 1 < 2"
+
+
 def test_repeated_chunks_keep_their_first_place(spark):
     rng = random.Random(4)
     lines = [" ".join(words(rng, 8)) for _ in range(60)]

@@ -79,6 +79,7 @@ def _search(k: int, trees: int, reach: float, seed: int):
                 continue
             by_id = np.argsort(own_ids, kind="stable")
             own, own_ids = own[by_id], own_ids[by_id]
+            repeated = bool((own_ids[1:] == own_ids[:-1]).any())
             forest = Forest(own, trees, seed)
             asked, asked_ids = vectors[is_query], ids[is_query]
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -87,7 +88,10 @@ def _search(k: int, trees: int, reach: float, seed: int):
             for query, name, near in zip(asked, asked_ids, forest.candidates(asked, enough)):
                 near = near[own_ids[near] != name]
                 far = np.sqrt(np.square(own[near] - query).sum(1))
-                best = np.argsort(far, kind="stable")[:k]
+                best = np.argsort(far, kind="stable")
+                if repeated:
+                    best = best[np.sort(np.unique(own_ids[near[best]], return_index=True)[1])]
+                best = best[:k]
                 out.append((np.full(len(best), name), own_ids[near[best]], far[best]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
@@ -109,7 +113,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_
     length; a row is no candidate for the query of its own id. Nearness is the
     Euclidean distance in double precision, ties go to the smaller id. Null or
     zero vectors, null ids and vectors with null or non-finite components take
-    no part. ``reach`` is the part of a shard that a tree's range holds on
+    no part. An id that several rows have is one query, of its smallest vector,
+    and one neighbour, by its nearest row. ``reach`` is the part of a shard that a tree's range holds on
     average when the search stops widening; a larger one finds more neighbours
     for more work. Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``.
     """
@@ -119,7 +124,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_
     shards = max(1, -(-index.count() // shard_rows))
     dealt = index.select("id", "vector", F.lit(False).alias("is_query"),
                          F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)).alias("shard"))
-    asked = pick(queries).select("id", "vector", F.lit(True).alias("is_query"),
+    asked = pick(queries).groupBy("id").agg(F.min("vector").alias("vector")).select("id", "vector", F.lit(True).alias("is_query"),
                                  F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     found = (dealt.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
              .mapInArrow(_search(k, trees, reach, seed), "query_id long, id long, score double"))

@@ -5,13 +5,14 @@ paragraphs of an article are long and punctuated, menu entries are short links.
 Length, punctuation and link share are summed per path, smoothed with the paths
 next to it in page order, fused into one score and compared with a threshold
 taken from the page itself. The content is what lies in the article or main
-element with most of the text above the threshold, or else in the smallest
-element around all of it.
+element with most of the text above the threshold. A page without one keeps all
+that is neither marked as surroundings nor, below the threshold, mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -21,7 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
+#: The page's end closes an open comment or tag, and nothing is read twice to find that out.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+                   r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
@@ -47,9 +50,6 @@ recommended related replies reply responses search share sharing sidebar signup
 subscription taboola toolbar tags warning widget widgets alert""".split())
 #: The same for elements that may also open an article.
 HEADS = {"header", "head", "top", "topbar"}
-#: Elements that are a part of a text and never its frame.
-PARTS = {"p", "li", "td", "th", "tr", "tbody", "table", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "figure", "details",
-         "h1", "h2", "h3", "h4", "h5", "h6"}
 SHARE_IN_ARTICLE = 0.75
 
 
@@ -100,6 +100,7 @@ def read_page(html: str) -> Page:
     """Cut a page into text blocks; text that cannot be content is left out."""
     page, known = Page(), {}
     stack, articles = [0], 0
+    opened: Counter[str] = Counter()  # open elements by tag
     pieces: list[str] = []
     linked = in_link = 0
 
@@ -120,11 +121,15 @@ def read_page(html: str) -> Page:
     def close(depth: int) -> None:
         nonlocal articles, in_link
         flush()
-        articles -= sum(page.paths[p].tag in ("article", "main") for p in stack[depth:])
+        closed = [page.paths[p].tag for p in stack[depth:]]
+        articles -= sum(tag in ("article", "main") for tag in closed)
+        opened.subtract(closed)
         del stack[depth:]
         in_link = 0
 
     def open_at(tags: set[str], upto: set[str] = frozenset()) -> int:
+        if not any(opened[tag] for tag in tags):
+            return 0
         for depth in range(len(stack) - 1, 0, -1):
             name = page.paths[stack[depth]].tag
             if name in tags:
@@ -169,6 +174,7 @@ def read_page(html: str) -> Page:
             known[key] = len(page.paths)
             page.paths.append(Path(stack[-1], tag, aside))
         stack.append(known[key])
+        opened[tag] += 1
         articles += tag in ("article", "main")
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -207,11 +213,6 @@ def main_text(html: str | None) -> str:
         page.paths[path.parent].inside += path.inside
     enough = SHARE_IN_ARTICLE * page.paths[0].inside
     top = next((p for p, path in enumerate(page.paths) if path.tag in ("article", "main") and path.inside >= enough > 0), 0)
-    if not top:
-        for p, path in enumerate(page.paths[1:], 1):
-            # Going further in must leave no strong path outside.
-            if path.parent == top and path.inside == page.paths[top].inside > 0 and path.tag not in PARTS:
-                top = p
     within = [p == top for p in range(len(page.paths))]
     for p in range(1, len(page.paths)):
         within[p] |= within[page.paths[p].parent]
