@@ -1,5 +1,6 @@
 """Each operator against a plain version of itself, on small made-up rows."""
 
+import itertools
 import os
 import random
 import time
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from trafficlens.llm import hilbert_shards as curve
-from trafficlens.llm import packing
+from trafficlens.llm import packing, toxicity
 from trafficlens.llm.fingerprints import changed_paragraphs, fingerprint, fingerprint_likeness
 from trafficlens.llm.hash_forest import nearest_vectors
 from trafficlens.llm.html_text import main_text, main_texts
@@ -273,12 +274,42 @@ def test_toxicity_finds_where_spaced_words_begin(spark):
               "some time day good man woman house morning radio music garden water people never always idea ion").split()
     chat = lambda n: " ".join(rng.choice(common) for _ in range(n))
     docs = [(i, f"{chat(30)} you {('idiot', 'moron')[i % 8 // 4]} {chat(5)}" if i % 4 == 0 else chat(36)) for i in range(800)]
-    asked = ["you are a m o r o n", "y o u i d i o t", "id iot", "you are an id iot.", "he is a mor on", "1 d 1 0 t", "i d i o o o t"]
+    asked = ["you are a m o r o n", "y o u i d i o t", "id iot", "you are an id iot.", "he is a mor on", "1 d 1 0 t", "i d i o o o t",
+             "you_are_an_idiot_and_" + "_".join(common), "y o u a r e s u c h a n i d i o t"]
     clean = ["you are a m a n", "g o o d m o r n i n g", "it is in the gar den", "he had an idea", "a b c"]
     table = spark.createDataFrame(docs + [(1000 + i, t) for i, t in enumerate(asked + clean)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
     scores = {r.text: r.score for r in fit_toxicity(table, labels).score(table.where("doc_id >= 1000")).collect()}
-    assert all(scores[t] > 0.6 for t in asked) and all(scores[t] < 0.4 for t in clean), scores
+    missed = [t for t in asked if scores[t] <= 0.6] + [t for t in clean if scores[t] >= 0.4]
+    assert not missed
+
+
+def test_long_runs_are_restored_in_linear_time():
+    letters = np.log(np.random.default_rng(1).dirichlet(np.ones(28), (28, 28))).tolist()
+    known = toxicity.StemWeights({"idiot": 0.9}, letters)
+    for text in ("1 " * 20_000, "1" * 20_000, "a1" * 10_000, "a 1 " * 5_000, "a_" * 10_000):
+        start = time.process_time()
+        assert 0 <= toxicity.text_score(text, known, 0.1) <= 1
+        assert time.process_time() - start < 3, text[:5]
+
+
+def test_restored_words_equal_a_search_of_all_readings():
+    letters = np.log(np.random.default_rng(2).dirichlet(np.ones(28), (28, 28))).tolist()
+
+    def score(word):
+        line = [0, 0, *(0 if c == " " else ord(c) - 96 for c in word), 0]
+        return sum(letters[a][b][c] for a, b, c in zip(line, line[1:], line[2:]))
+
+    for token in ("h3l1o", "a.b4d", "ab cd e", "b66a1", "be3f"):
+        options = [[(c, 0.0)] if c.isalpha() else
+                   [*((x, toxicity.SWAP) for x in toxicity.LOOKALIKES[c]), ("", toxicity.DROP_SIGN)] if c in toxicity.LOOKALIKES
+                   else [(" ", 0.0), ("", 0.0 if c == " " else toxicity.DROP_SEPARATOR)] for c in token]
+        for at in range(1, len(token)):
+            if token[at] == token[at - 1]:
+                options[at].append(("", toxicity.DROP_REPEAT))
+        readings = [("".join(c for c, _ in way), sum(cost for _, cost in way)) for way in itertools.product(*options)]
+        best = max(readings, key=lambda reading: score(reading[0]) + reading[1])[0]
+        assert toxicity.restore(token, letters) == best
 
 
 def test_packing_is_an_exact_round_trip(spark):

@@ -2,10 +2,10 @@
 
 Abuse hides behind "1d10t", "i d i o t", "id iot" or "idiooot". Each suspicious
 token is read as the output of a noisy channel: its characters span a lattice of
-letters they may stand for, letters that were doubled, and separators that were
-put in between. Short neighbouring tokens share one lattice, in which each space
-is a real one or was put in. A Viterbi search under a character language model of the corpus picks
-the likeliest original, and the restored words are scored by stems whose
+letters they may stand for, letters that were doubled, and separators that end a
+word or were put into it. Short neighbouring tokens share one lattice with all the
+spaces between them. A Viterbi search under a character language model of the
+corpus picks the likeliest original in one pass, however long the text is, and the restored words are scored by stems whose
 documents were labelled toxic. Tokens without anything to restore have one path
 through their lattice and are taken as they are.
 """
@@ -30,6 +30,7 @@ from .text_arrays import distinct, hash_words, shingles, text_blocks
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "(": "c", "€": "e", "£": "l"}
 SWAP, DROP_REPEAT, DROP_SIGN, DROP_SEPARATOR = -0.7, -2.5, -9.0, -0.2
+LONE = -1.0  # cost of a real space between single characters, which are seldom words
 
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…“”„‘’«»¿¡–—"
 OPENERS = EDGES.replace("$", "").replace("@", "")  # these two may stand for a word's first letter
@@ -41,15 +42,14 @@ SPACED = re.compile(r"(?<!\S)[A-Za-z0-9@$!|+](?:[ \t]+[A-Za-z0-9@$!|+]){2,}(?!\S
 LONG_RUN = re.compile(r"(.)\1{2,}")
 DOUBLED = re.compile(r"(.)\1+")
 REPEATS = re.compile(r"(.)\1")
-
-CONTEXT = 16  # tokens on either side that have a say in where a word begins, and the most in one
-DOUBT = 3.0  # how much less likely than the best reading a word may be
+LONE_SPACE = re.compile(r"(?<!\S)\S(?= \S(?!\S))")
 
 SYMBOLS = 28  # a word's edge, a to z, any other letter
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[0x80:] = 27
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+CACHED_BYTES = 32 << 20
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,26 +86,20 @@ def _symbol(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
 
-def likeliest(token: str, letters: Letters) -> tuple[float, str]:
-    """The likeliest original of lower-case tokens, after its log-probability.
-
-    A space between them may have been put in; a line end is a real one.
-    """
+def restore(token: str, letters: Letters) -> str:
+    """The likeliest original of lower-case tokens, its words separated by spaces."""
     token = LONG_RUN.sub(r"\1\1", token)
+    lone = {m.end() for m in LONE_SPACE.finditer(token)}
     paths = {(0, 0): (0.0, None)}
     before = ""
-    for char in token:
+    for at, char in enumerate(token):
         if char.isalpha():
             options = [(char, _symbol(char), 0.0)]
-        elif char == "\n":
-            options = [("\n", 0, 0.0)]
-        elif char == " ":
-            options = [(" ", 0, 0.0), ("", 0, DROP_SEPARATOR)]
         elif char in LOOKALIKES:
             options = [*((c, _symbol(c), SWAP) for c in LOOKALIKES[char]), ("", 0, DROP_SIGN)]
         else:
-            options = [("", 0, DROP_SEPARATOR)]
-        if not char.isspace():
+            options = [(" ", 0, LONE if at in lone else 0.0), ("", 0, 0.0 if char == " " else DROP_SEPARATOR)]
+        if char != " ":
             if char == before:
                 options.append(("", 0, DROP_REPEAT))
             before = char
@@ -117,28 +111,21 @@ def likeliest(token: str, letters: Letters) -> tuple[float, str]:
                 if state not in longer or total > longer[state][0]:
                     longer[state] = (total, (text, letter) if letter else text)
         paths = longer
-    score, text = max(((score + letters[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])
+    _, text = max(((score + letters[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])
     found = []
     while text:
         text, letter = text
         found.append(letter)
-    return score, "".join(reversed(found))
-
-
-def restore(token: str, letters: Letters) -> str:
-    """The likeliest original of a lower-case token."""
-    return likeliest(token, letters)[1]
+    return "".join(reversed(found))
 
 
-def restored_word(word: str, letters: Letters) -> str:
-    """A word without signs around it, restored if anything in it looks disguised."""
+def restored_words(word: str, letters: Letters) -> list[str]:
+    """What a word without signs around it stands for, restored if anything in it looks disguised."""
     core = word.lower().rstrip(EDGES).lstrip(OPENERS)
     if core.isalpha():
-        return restore(core, letters) if LONG_RUN.search(core) or len(REPEATS.findall(core)) > 2 else core
-    if len(core) > 60 or not any(c.isalpha() for c in core):
-        # Links, keys and numbers are no disguised words.
-        return core
-    return restore(core, letters)
+        return [restore(core, letters) if LONG_RUN.search(core) or len(REPEATS.findall(core)) > 2 else core]
+    # Numbers are no disguised words.
+    return restore(core, letters).split() if any(c.isalpha() for c in core) else [core]
 
 
 def spaced_words(text: str) -> Iterator[str]:
@@ -147,26 +134,21 @@ def spaced_words(text: str) -> Iterator[str]:
         yield "".join(match[0].split())
 
 
-def joined_words(run: str, letters: Letters, heads: tuple[str, ...]) -> Iterator[str]:
-    """Words that short neighbouring tokens may make up, if they begin with one of ``heads``.
+def joined_words(run: str, letters: Letters, heads: tuple[str, ...]) -> list[str]:
+    """Words that short neighbouring tokens make up in the likeliest reading of all of them.
 
-    Tokens are taken as one word if the letter model finds no better reading of
-    the tokens around it; for single letters, which are seldom words, a nearly
-    as likely one will do. ``heads`` have no doubled letters.
+    Only runs in which a word may begin with one of ``heads`` are read; these
+    have no doubled letters.
     """
     tokens = run.lower().rstrip(EDGES).split()
-    for at in range(len(tokens) - 1):
-        rest = "".join(tokens[at:at + CONTEXT])
-        if rest.isalpha() and not DOUBLED.sub(r"\1", rest).startswith(heads):
-            continue
-        near = tokens[max(0, at - CONTEXT):at], tokens[at:at + 2 * CONTEXT]
-        best = likeliest(" ".join(near[0] + near[1]), letters)[0]
-        for size in range(2, min(len(near[1]), CONTEXT) + 1):
-            parts = " ".join(near[0]), "".join(near[1][:size]), " ".join(near[1][size:])
-            score, text = likeliest("\n".join(filter(None, parts)), letters)
-            single = all(len(token) == 1 for token in near[1][:size])
-            if score >= best - (DOUBT if single else 0.0):
-                yield text.split("\n")[bool(near[0])]
+    whole = "".join(tokens)
+    if not any(c.isalpha() for c in whole):
+        return []
+    if whole.isalpha():
+        single = DOUBLED.sub(r"\1", whole)
+        if not any(head in single for head in heads):
+            return []
+    return [word for word in restore(" ".join(tokens), letters).split() if word not in tokens]
 
 
 def stems(word: str) -> tuple[str, ...]:
@@ -182,11 +164,10 @@ def _count_stems(letters: Letters, explained: frozenset[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, toxic = Counter(), Counter()
-        restored = lru_cache(CACHED_WORDS)(lambda word: restored_word(word, letters))
+        restored = lru_cache(CACHED_WORDS)(lambda word: restored_words(word, letters))
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = {*map(restored, [*text.split(), *spaced_words(text)])}
-                found = {s for w in words for s in stems(w) if s}
+                found = {s for word in {*text.split(), *spaced_words(text)} for w in restored(word) for s in stems(w) if s}
                 if not explained.isdisjoint(found):
                     continue
                 seen.update(found)
@@ -216,11 +197,15 @@ class StemWeights(dict):
         super().__init__()
         self.weights, self.letters = weights, letters
         self.heads = tuple({DOUBLED.sub(r"\1", stem)[:3] for stem in weights})
+        self.room = CACHED_BYTES
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
+        self.room -= len(word) + 200
+        if self.room < 0:
             self.clear()
-        words = joined_words(word, self.letters, self.heads) if len(word.split()) > 1 else [restored_word(word, self.letters)]
+            self.room = CACHED_BYTES
+        words = (joined_words(word, self.letters, self.heads) if len(word.split()) > 1
+                 else restored_words(word, self.letters))
         value = max((self.weights.get(s, 0.0) for w in words for s in stems(w)), default=0.0)
         self[word] = value
         return value
