@@ -134,20 +134,33 @@ def spaced_words(text: str) -> Iterator[str]:
         yield "".join(match[0].split())
 
 
-def joined_words(run: str, letters: Letters, heads: tuple[str, ...]) -> list[str]:
-    """Words that short neighbouring tokens make up in the likeliest reading of all of them.
-
-    Only runs in which a word may begin with one of ``heads`` are read; these
-    have no doubled letters.
-    """
+def letter_bits(text: str) -> int:
+    """Letters that the characters of a text may stand for, as bits."""
+    bits = 0
+    for char in set(text):
+        for letter in char if char.isalpha() else LOOKALIKES.get(char, ""):
+            bits |= 1 << ord(letter) % 64
+    return bits
+
+
+def begins_with(tokens: list[str], heads: tuple[str, ...]) -> bool:
+    """Whether letters from the start of a token on, without doubled ones, are one of ``heads``."""
+    single, starts = [], []
+    for token in tokens:
+        for at, letter in enumerate(token):
+            if single[-1:] != [letter]:
+                single.append(letter)
+            if not at:
+                starts.append(len(single) - 1)
+    text = "".join(single)
+    return any(text.startswith(heads, at) for at in starts)
+
+
+def joined_words(run: str, letters: Letters) -> list[str]:
+    """Words that short neighbouring tokens make up in the likeliest reading of all of them."""
     tokens = run.lower().rstrip(EDGES).split()
-    whole = "".join(tokens)
-    if not any(c.isalpha() for c in whole):
+    if not any(c.isalpha() for c in run):
         return []
-    if whole.isalpha():
-        single = DOUBLED.sub(r"\1", whole)
-        if not any(head in single for head in heads):
-            return []
     return [word for word in restore(" ".join(tokens), letters).split() if word not in tokens]
 
 
@@ -197,15 +210,27 @@ class StemWeights(dict):
         super().__init__()
         self.weights, self.letters = weights, letters
         self.heads = tuple({DOUBLED.sub(r"\1", stem)[:3] for stem in weights})
+        self.needed = {letter_bits(stem[:4]) for stem in weights}
         self.room = CACHED_BYTES
 
+    def _readings(self, word: str) -> list[str]:
+        """Words behind one, or behind a run of short ones; none where no known stem can be among them."""
+        bits = letter_bits(word.lower())
+        if not any(bits & need == need for need in self.needed):
+            return []
+        tokens = word.lower().split()
+        if len(tokens) < 2:
+            return restored_words(word, self.letters)
+        if "".join(tokens).isalpha() and not begins_with(tokens, self.heads):
+            return []
+        return joined_words(word, self.letters)
+
     def __missing__(self, word: str) -> float:
         self.room -= len(word) + 200
         if self.room < 0:
             self.clear()
             self.room = CACHED_BYTES
-        words = (joined_words(word, self.letters, self.heads) if len(word.split()) > 1
-                 else restored_words(word, self.letters))
+        words = self._readings(word)
         value = max((self.weights.get(s, 0.0) for w in words for s in stems(w)), default=0.0)
         self[word] = value
         return value
