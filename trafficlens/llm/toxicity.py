@@ -49,7 +49,7 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[0x80:] = 27
 CACHED_WORDS = 100_000
-CACHED_BYTES = 32 << 20
+CACHED_BYTES = 64 << 20
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,15 +215,17 @@ class StemWeights(dict):
 
     def _readings(self, word: str) -> list[str]:
         """Words behind one, or behind a run of short ones; none where no known stem can be among them."""
-        bits = letter_bits(word.lower())
-        if not any(bits & need == need for need in self.needed):
-            return []
         tokens = word.lower().split()
         if len(tokens) < 2:
-            return restored_words(word, self.letters)
-        if "".join(tokens).isalpha() and not begins_with(tokens, self.heads):
-            return []
-        return joined_words(word, self.letters)
+            plain = word.lower().rstrip(EDGES).lstrip(OPENERS).isalpha()
+            return restored_words(word, self.letters) if plain or self._possible(word) else []
+        likely = begins_with(tokens, self.heads) if "".join(tokens).isalpha() else self._possible(word)
+        return joined_words(word, self.letters) if likely else []
+
+    def _possible(self, word: str) -> bool:
+        """Whether the characters of a word may stand for all letters of a known stem's beginning."""
+        bits = letter_bits(word.lower())
+        return any(bits & need == need for need in self.needed)
 
     def __missing__(self, word: str) -> float:
         self.room -= len(word) + 200
