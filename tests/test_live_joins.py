@@ -54,6 +54,22 @@ def test_order_clicks(spark, tmp_path):
     assert got.count() and rows_of(got) == rows_of(expected.select(*got.columns))
 
 
+def test_order_clicks_keep_state_for_each_core_only(spark, tmp_path):
+    orders, clicks = "user_name string, order_id string, ts_ms long", "user_name string, url string, ts_ms long"
+    queries, usual = [], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        def start(o, c):
+            queries.append(start_order_clicks(o, c, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+            return queries[-1]
+        run_in_batches(spark, str(tmp_path), [orders, clicks], [([("u", "1", 0)], [("u", "/a", 1)])] * 2, start)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = {s["numShufflePartitions"] for q in queries for p in q.recentProgress for s in p["stateOperators"]}
+    assert partitions == {spark.sparkContext.defaultParallelism}
+
+
 def test_routes(spark, tmp_path):
     schema, root = "route string, n long", str(tmp_path / "out")
     batches = [([("a", 1), ("b", 2), ("a", 1)],), ([("b", None)],), ([("a", 3)],)]

@@ -85,9 +85,20 @@ def order_clicks(orders: DataFrame, clicks: DataFrame, lateness: str = "1 minute
 
 
 def start_order_clicks(orders: DataFrame, clicks: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                       processing_time: str = "5 seconds"):
-    """Write the pairs of two live streams to ``output``, each exactly once."""
+                       processing_time: str = "5 seconds", state_partitions: int | None = None):
+    """Write the pairs of two live streams to ``output``, each exactly once.
+
+    Every batch saves the state of each partition anew, so there are only as
+    many as cores (or ``state_partitions``). The first start fixes their number.
+    """
     writer = (order_clicks(orders, clicks).writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    spark, setting = orders.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    # A query keeps the settings that it is started with.
+    spark.conf.set(setting, str(state_partitions or min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
