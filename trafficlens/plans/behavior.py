@@ -15,6 +15,7 @@ from ..functions.times import MICROS_PER_SECOND, utc_hour
 from ..functions.urls import host_of_address
 from ..operators.sequences import with_previous
 from ..operators.windows import tumbling_end
+from ..session import scratch_path
 from .http import client_chunk, client_requests, exchange_sides, records
 
 # User agents of scripts, crawlers and monitors (case-insensitive).
@@ -80,10 +81,21 @@ def bot_client_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def client_behavior_clusters(spark: SparkSession, base_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Clients grouped by request rate, URL mix, agents and error share (k-means)."""
+    return behavior_clusters(client_features(records(spark, base_dir)), k)
+
+
+def behavior_clusters(client_feats: DataFrame, k: int = CLUSTERS) -> DataFrame:
+    """Cluster the clients of :func:`client_features`.
+
+    Scaling, clustering and the result each read the features, so these are
+    worked out once and kept in the scratch folder.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    feats = client_features(records(spark, base_dir)).withColumn(
+    spark, path = client_feats.sparkSession, scratch_path(client_feats.sparkSession, "client-features")
+    client_feats.write.parquet(path)
+    feats = spark.read.schema(client_feats.schema).parquet(path).withColumn(
         "log_rate", F.log10(F.col("requests_per_hour") + 1)).withColumn(
         "url_variety", F.col("distinct_urls") / F.col("requests"))
     cols = ["log_rate", "url_variety", "agent_share", "error_share", "gap_cv", "top_url_share"]
