@@ -20,6 +20,8 @@ from ..sources.tables import stream_table
 from ..sources.topic import write_topic_files
 
 CHECKPOINT_INTERVAL = "5 seconds"
+# A resumed job reads so many files at once that all cores have work.
+RESUMED_FILES = 64
 RECORD_COLUMNS = ["record_id", "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]
 
 
@@ -41,6 +43,10 @@ def _stop_and_resume(start) -> None:
     start(True).awaitTermination()
 
 
+def _records_stream(spark: SparkSession, base_dir: str, resumed: bool) -> DataFrame:
+    return stream_table(spark, base_dir, "http_dump_records", RESUMED_FILES if resumed else 1)
+
+
 def checkpointed_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy the records table as a stream into a new table and read it back.
 
@@ -48,7 +54,7 @@ def checkpointed_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     second resumes from the checkpoint; the table holds every record once.
     """
     out, ckpt = scratch_path(spark, "topic-copy"), scratch_path(spark, "topic-copy-checkpoint")
-    _stop_and_resume(lambda now: start_ingest(stream_table(spark, base_dir, "http_dump_records"), out, ckpt, now))
+    _stop_and_resume(lambda now: start_ingest(_records_stream(spark, base_dir, now), out, ckpt, now))
     return spark.read.parquet(out).select(*RECORD_COLUMNS)
 
 
@@ -86,5 +92,5 @@ def publish_decoded_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     topic, ckpt = scratch_path(spark, "requests-topic"), scratch_path(spark, "requests-topic-checkpoint")
     _stop_and_resume(lambda now: write_topic_files(
-        request_messages(stream_table(spark, base_dir, "http_dump_records")), topic, ckpt, now))
+        request_messages(_records_stream(spark, base_dir, now)), topic, ckpt, now))
     return spark.read.schema("key string, value string").parquet(topic)
