@@ -192,6 +192,16 @@ def test_short_repeated_passages_go_whole(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
 
 
+def test_passages_with_equal_digests_are_compared_as_text(spark):
+    rng = random.Random(9)
+    rows = [(i, "\n".join(" ".join(words(rng, 6)) for _ in range(8))) for i in range(120)]
+    rows += [(200 + i, f"{text}\n{' '.join(words(rng, 6))}") for i, text in rows[::10]]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    # One byte has 256 values for about 1,000 different passages.
+    got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_chunks(df, key_bytes=1).collect()}
+    assert got == {i: (text, 0) if i < 200 else (text.split("\n")[-1], 8) for i, text in rows}
+
+
 def plain_passages(rows, window):
     seen, out = set(), {}
     for i, text in sorted(rows):
