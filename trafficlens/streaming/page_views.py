@@ -19,7 +19,7 @@ from .windows import add_counts, newest_before, save_newest, window_counts
 def start_page_views(records: DataFrame, root: str, checkpoint: str, **trigger):
     """Count page views of a stream of topic records into two tables under ``root``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = dashboard_requests(batch).persist()
+        requests = dashboard_requests(batch).select("url", "event_ts").persist()
         try:
             before = newest_before(batch.sparkSession, root, batch_id)
             newest = save_newest(requests, before, root, batch_id)
