@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from trafficlens.llm.bucket_counts import BUCKETS
-from trafficlens.llm.jaccard_join import jaccard_groups, linked, set_keys
+from trafficlens.llm.jaccard_join import common_keys, jaccard_groups, key_members, linked, set_keys, set_marks
+from trafficlens.llm.tables import likely_rows
 
 
 def brute_groups(rows, size, percent):
@@ -76,3 +77,38 @@ def test_linked_sets_share_a_key():
             a, b = np.delete(union, lost[side]), np.delete(union, lost[~side])
             assert linked(a, b, percent)
             assert set(set_keys(a, percent, seen)) & set(set_keys(b, percent, seen))
+
+
+def test_linked_sets_share_as_many_keys_as_each_needs():
+    rng = np.random.default_rng(6)
+    for percent in (60, 80, 90):
+        seen = rng.integers(0, 5, BUCKETS)
+        for _ in range(2000):
+            union = np.sort(rng.integers(0, 2**63, int(rng.integers(1, 300))).astype(np.uint64))
+            lost = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+            side = rng.random(len(lost)) < rng.choice([0, 0.5, 1])
+            a, b = np.delete(union, lost[side]), np.delete(union, lost[~side])
+            both = len(set(set_keys(a, percent, seen)) & set(set_keys(b, percent, seen)))
+            assert both >= max(common_keys(len(a), percent), common_keys(len(b), percent))
+
+
+def test_only_texts_with_many_common_keys_are_compared(spark):
+    """Texts made up for the test: two near copies, and others that have single phrases in common."""
+    rng = random.Random(3)
+    base = [f"w{rng.random()}" for _ in range(200)]
+    rows = [(1, base), (2, base[:-1] + ["end"])]
+    for i in range(3, 30):
+        words = [f"w{rng.random()}" for _ in range(200)]
+        at = rng.randrange(190)
+        words[at:at + 4] = base[at:at + 4]
+        rows.append((i, words))
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "id long, text string")
+    marks = texts.mapInArrow(set_marks(3, True, 90), "id long, n_shingles long, set long, needed long")
+    assert {r.id for r in key_members(texts, marks, 3, 90, True).collect()} == {1, 2}
+
+
+def test_likely_rows_hold_all_that_are_asked_for(spark):
+    rows = spark.range(20000).selectExpr("id", "string(id) AS text")
+    got = {r.id for r in likely_rows(rows, spark.range(0, 20000, 40)).collect()}
+    assert set(range(0, 20000, 40)) <= got
+    assert len(got) < 5000

@@ -5,9 +5,11 @@ shingles that either has. The result is exact up to hash collisions, and no
 step pairs up all members of a group of copies:
 
 1. Texts with equal shingle sets collapse to one representative.
-2. Each set emits its rarest shingles as keys, as many as it may lack in a
-   linked set and one more, so linked sets always share a key. Unrelated texts
-   hardly ever do: a passage that many texts have is frequent and comes last.
+2. Each set emits its rarest shingles as keys, half as many again as it may
+   lack in a linked set. Linked sets always share a good part of them, unrelated
+   texts hardly any: a passage that many texts have is frequent and comes last.
+   Sets that share too few keys with others drop out here, before any set is
+   moved. Keys travel in packed blocks, not as a row each.
 3. Within each key, every set is compared with a few leaders first, which
    settles groups of copies in linear work.
 4. Where a key still joins sets of different groups, they meet in tiles of
@@ -30,22 +32,35 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_roots
 from .bucket_counts import BUCKETS, bucket_counts
-from .tables import id_and_text, kept
-from .text_arrays import distinct, groups, hash_words, mix, shingles, text_blocks
+from .tables import id_and_text, kept, likely_rows
+from .text_arrays import STEP, distinct, groups, hash_words, mix, shingles, text_blocks
 
 TILE = 256
 STAR_ROUNDS = 2
+BLOCK_BITS = 12  # of a key name its block; the next 32 bits are sent
+BLOCK_KEYS = 1 << 20
+
+
+def _lacking(size: int, percent: int) -> int:
+    """Most shingles that a set of this size has and a linked one has not."""
+    return size - (percent * size + 99) // 100
 
 
 def set_keys(values: np.ndarray, percent: int, seen: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set; linked sets have at least one in common.
+    """The rarest shingles of a set; linked sets have ``common_keys`` of them in common.
 
     ``seen`` counts shingles in buckets. Any counts keep links, as all sets are
     ordered alike; good ones keep unrelated sets apart.
     """
-    lacking = len(values) - (percent * len(values) + 99) // 100
+    lacking = _lacking(len(values), percent)
+    last = lacking + lacking // 2
     count = np.minimum(seen[(values % np.uint64(BUCKETS)).astype(np.int64)], (1 << 24) - 1).astype(np.uint64)
-    return values[np.argpartition(count << np.uint64(40) | values >> np.uint64(24), lacking)[:lacking + 1]]
+    return values[np.argpartition(count << np.uint64(40) | values >> np.uint64(24), last)[:last + 1]]
+
+
+def common_keys(size: int, percent: int) -> int:
+    """Fewest keys that a set of this size shares with any linked set, which may be smaller."""
+    return 1 + _lacking((percent * size + 99) // 100, percent) // 2
 
 
 def _shingle_buckets(size: int, lower: bool):
@@ -59,30 +74,115 @@ def _shingle_buckets(size: int, lower: bool):
     return run
 
 
-def _sets(size: int, lower: bool, percent: int = 0, seen=None):
-    """Arrow mapper from texts to shingle sets, or to their sizes, sums and keys if ``seen`` is given."""
+def _text_sets(batches: Iterator[pa.RecordBatch], size: int, lower: bool) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of a few texts at a time."""
+    for batch in batches:
+        for low, data, bounds in text_blocks(batch.column("text")):
+            words = hash_words(data, bounds, lower)
+            sets = [distinct(shingles(words, i, size)) for i in range(len(bounds) - 1)]
+            yield batch.column("id").slice(low, len(sets)), sets
+
+
+def _name(values: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mix(values + STEP).sum().view(np.int64))
+
+
+def _sets(size: int, lower: bool):
+    """Arrow mapper from texts to shingle sets and their bitmaps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, data, bounds in text_blocks(batch.column("text")):
-                words = hash_words(data, bounds, lower)
-                sets = [distinct(shingles(words, i, size)) for i in range(len(bounds) - 1)]
-                ids = batch.column("id").slice(low, len(sets))
-                if seen is None:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array([s.tobytes() for s in sets], pa.binary()),
-                         pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["id", "values", "bits"])
-                    continue
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
-                     pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
-                     pa.array([set_keys(s, percent, seen.value).view(np.int64) if len(s) else [] for s in sets],
-                              pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "sum_a", "sum_b", "keys"])
+        for ids, sets in _text_sets(batches, size, lower):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["id", "values", "bits"])
+    return run
+
+
+def set_marks(size: int, lower: bool, percent: int):
+    """Arrow mapper from texts to the size and hash of their sets and the keys that a link needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _text_sets(batches, size, lower):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) for s in sets], pa.int64()),
+                 pa.array([common_keys(len(s), percent) for s in sets], pa.int64())],
+                ["id", "n_shingles", "set", "needed"])
+    return run
+
+
+def _key_blocks(size: int, lower: bool, percent: int, seen):
+    """Arrow mapper from texts to the keys of their sets, packed by the first bits of the keys."""
+
+    def packed(keys: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
+        owners = np.repeat(np.array(names, np.int64), [len(k) for k in keys])
+        every = np.concatenate(keys)
+        order = np.argsort(every)
+        every = every[order]
+        blocks = (every >> np.uint64(64 - BLOCK_BITS)).astype(np.int64)
+        cuts = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
+        parts = ((every >> np.uint64(32 - BLOCK_BITS)).astype(np.uint32), owners[order])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks[cuts[:-1]], pa.int64()),
+             *(pa.array([part[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for part in parts)],
+            ["block", "keys", "sets"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
+        keys, names, held = [], [], 0
+        for _, sets in _text_sets(batches, size, lower):
+            for values in sets:
+                if len(values) and (name := _name(values)) not in done:
+                    done.add(name)
+                    names.append(name)
+                    keys.append(set_keys(values, percent, seen.value))
+                    held += len(keys[-1])
+            if held >= BLOCK_KEYS:
+                yield packed(keys, names)
+                keys, names, held = [], [], 0
+        if held:
+            yield packed(keys, names)
     return run
 
 
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow mapper from blocks of keys to those that several sets have, with these sets."""
+    for block in groups(batches, "block"):
+        keys, sets = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in block.column(name)])
+                      for name, kind in (("keys", np.uint32), ("sets", np.int64)))
+        order = np.argsort(keys)
+        again = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])]
+        order = order[np.lexsort((sets[order], keys[order]))]
+        keys, sets = keys[order], sets[order]
+        same = keys[1:] == keys[:-1]
+        first = np.concatenate([[True], ~same | (sets[1:] != sets[:-1])])[:len(keys)]
+        keys, sets = keys[first], sets[first]  # the same set may come from several tasks
+        same = keys[1:] == keys[:-1]
+        several = (np.concatenate([[False], same]) | np.concatenate([same, [False]]))[:len(keys)]
+        if several.any():
+            high = block.column("block")[0].as_py() << 32
+            yield pa.RecordBatch.from_arrays([pa.array(keys[several].astype(np.int64) | high), pa.array(sets[several])], ["key", "set"])
+
+
+def key_members(texts: DataFrame, firsts: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
+    """Keys with the sets that have them, without sets that share too few keys to link.
+
+    ``firsts`` has the ``id``, ``n_shingles`` and ``needed`` keys of each ``set``.
+    Returns ``key``, ``id`` and ``n_shingles``.
+    """
+    seen = texts.sparkSession.sparkContext.broadcast(bucket_counts(texts.select("text"), _shingle_buckets(size, lower)))
+    shared = kept(texts.where("id IS NOT NULL").mapInArrow(_key_blocks(size, lower, percent, seen), "block long, keys binary, sets binary")
+                  .repartition("block").sortWithinPartitions("block").mapInArrow(_shared_keys, "key long, set long"), "shared-keys")
+    near = (shared.groupBy("set").agg(F.count(F.lit(1)).alias("keys")).join(firsts, "set")
+            .where("keys >= needed").select("set", "id", "n_shingles"))
+    members = kept(shared.join(near, "set").select("key", "id", "n_shingles"), "near-members")
+    # Near copies share many keys. Keys with the same members say the same, so one of them is enough.
+    chosen = (members.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
+              .where("members > 1").groupBy("lead", "members", "who").agg(F.min("key").alias("key")))
+    return members.join(chosen.select("key"), "key")
+
+
 def bitmap(values: np.ndarray) -> np.ndarray:
     """Bitmap with a bit for the hash of each shingle, two to four bits a shingle."""
     bits = max(64, 1 << (2 * len(values)).bit_length())
@@ -185,26 +285,18 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     share = percent / 100
     texts = id_and_text(docs, id_col, text_col)
-    seen = spark.sparkContext.broadcast(bucket_counts(texts.select("text"), _shingle_buckets(size, lower)))
-    marks = kept(texts.mapInArrow(
-        _sets(size, lower, percent, seen), "id long, n_shingles long, sum_a long, sum_b long, keys array<long>"),
-        "shingle-keys")
-    same = ["n_shingles", "sum_a", "sum_b"]
-    firsts = kept(marks.where("n_shingles > 0").groupBy(*same)
-                  .agg(F.min(F.struct(F.col("id").isNull(), "id", "keys")).alias("first"))
-                  .select(*same, "first.id", "first.keys").where("id IS NOT NULL"), "distinct-sets")
-
-    keys = firsts.select("id", "n_shingles", F.explode("keys").alias("key"))
-    # Near copies share many keys. Keys with the same members say the same, so one of them is enough.
-    shared = (keys.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
-              .where("members > 1").groupBy("lead", "members", "who").agg(F.min("key").alias("key")))
-    members = kept(keys.join(shared.select("key"), "key"), "shared-keys")
+    marks = kept(texts.mapInArrow(set_marks(size, lower, percent), "id long, n_shingles long, set long, needed long"), "set-marks")
+    same = ["n_shingles", "set"]
+    firsts = kept(marks.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same)
+                  .agg(F.min("id").alias("id"), F.min("needed").alias("needed")), "distinct-sets")
+    members = kept(key_members(texts, firsts, size, percent, lower), "members")
     wanted = members.select("id").distinct()
+    near = kept(likely_rows(texts, wanted), "near-texts")
     # Only ids that several rows have need a shuffle to leave one set each.
     repeated = marks.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
+        return near.join(ids, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
 
     sets = kept(sets_of(wanted.join(repeated, "id", "left_anti"))
                 .union(sets_of(wanted.join(repeated, "id", "left_semi")).dropDuplicates(["id"]))
