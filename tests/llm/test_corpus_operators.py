@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trafficlens.llm import hilbert_shards as curve
@@ -345,3 +346,21 @@ def test_packing_is_an_exact_round_trip(spark):
         assert r.offset == fill.get(r.sequence_id, 0)
         fill[r.sequence_id] = r.offset + r.length
     assert max(fill.values()) <= 256 and sum(v < 224 for v in fill.values()) <= 3
+
+
+def test_word_ids_are_looked_up_once_for_many_texts(monkeypatch):
+    """A model made up for the test, of single letters."""
+    import json
+    from types import SimpleNamespace
+
+    model = json.dumps({"version": "1.0", "added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "Whitespace"},
+                        "post_processor": None, "decoder": None, "truncation": None, "padding": None,
+                        "model": {"type": "BPE", "vocab": {c: i for i, c in enumerate("abcdefgh")}, "merges": []}})
+    blocks = []
+    encode = packing.WordIds.encode
+    monkeypatch.setattr(packing.WordIds, "encode", lambda self, words: blocks.append(words) or encode(self, words))
+    texts = ["abc de " * 20_000, "", "fgh abc " * 20_000, "de " * 60_000]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(texts)], ["id", "text"])
+    got = pa.Table.from_batches(list(packing._measure(SimpleNamespace(value=model), 2)(iter([batch]))))
+    assert got.column("tokens").to_pylist() == [100_001, 1, 120_001, 120_001]
+    assert len(blocks) == 1

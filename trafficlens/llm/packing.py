@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ MARK = 32
 K1, B = 1.2, 0.75
 COMMON = 20  # a term in more than one of so many documents is scored by matrix products
 MATRIX_DOCS = 8192
+BLOCK_BYTES = 1 << 20  # large blocks look up fewer words, as more of them repeat
 CACHED_WORDS = 3_000_000
 _tokenizers: dict[int, "WordIds"] = {}
 
@@ -53,7 +54,7 @@ class WordIds:
         self.ends = np.zeros(1 << 16, np.int64)  # of each slot's ids; the first slot is empty
         self.ids = np.empty(1 << 18, np.uint32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: list[int], words: list[str]) -> range:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         count, used = len(self.slots) + 1, self.ends[len(self.slots)]
         ends = used + np.cumsum([len(ids) for ids in found])
@@ -62,8 +63,10 @@ class WordIds:
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         self.ends[count:count + len(words)] = ends
-        self.ids[used:ends[-1]] = [i for ids in found for i in ids]
-        self.slots.update(zip(hashes, range(count, count + len(words))))
+        self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1] - used))
+        new = range(count, count + len(words))
+        self.slots.update(zip(hashes, new))
+        return new
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts, and where each text starts among them.
@@ -76,15 +79,14 @@ class WordIds:
         ranked = words.hashes[order]
         new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)]
         names, one = ranked[new].tolist(), order[new]
-        slots = [self.slots.get(name, 0) for name in names]
-        missing = [i for i, slot in enumerate(slots) if not slot]
-        if missing:
+        slots = np.fromiter(map(self.slots.get, names, repeat(0)), np.int64, len(names))
+        missing = np.flatnonzero(slots == 0)
+        if len(missing):
             raw = words.data.tobytes()
-            self._learn([names[i] for i in missing],
-                        [raw[a:b].decode() for a, b in zip(words.starts[one[missing]].tolist(), words.ends[one[missing]].tolist())])
-            slots = [self.slots[name] for name in names]
+            slots[missing] = self._learn([names[i] for i in missing.tolist()],
+                                         [raw[a:b].decode() for a, b in zip(words.starts[one[missing]].tolist(), words.ends[one[missing]].tolist())])
         slot = np.empty(len(order), np.int64)
-        slot[order] = np.array(slots, np.int64)[np.cumsum(new) - 1] if slots else 0
+        slot[order] = np.repeat(slots, np.diff(np.append(np.flatnonzero(new), len(order))))
         low = self.ends[slot - 1]
         length = self.ends[slot] - low
         before = np.concatenate([[0], np.cumsum(length)])
@@ -123,7 +125,7 @@ def _measure(model, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_ids(model.value)
         for batch in batches:
-            for low, data, bounds in text_blocks(batch.column("text")):
+            for low, data, bounds in text_blocks(batch.column("text"), BLOCK_BYTES):
                 words = hash_words(data, bounds)
                 ids, at = encoder.encode(words)
                 tokens = [ids[a:b].astype("<u4").tobytes() + end for a, b in zip(at, at[1:])]
