@@ -112,3 +112,23 @@ def test_likely_rows_hold_all_that_are_asked_for(spark):
     got = {r.id for r in likely_rows(rows, spark.range(0, 20000, 40)).collect()}
     assert set(range(0, 20000, 40)) <= got
     assert len(got) < 5000
+
+
+def test_sets_give_up_frequent_keys_but_share_one_with_each_link(spark):
+    """Near copies made up for the test: each has another word changed."""
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1:]])) for i in range(150)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    marks = texts.mapInArrow(set_marks(3, True, 90), "id long, n_shingles long, set long, needed long")
+    keys = {i: set() for i in range(150)}
+    for row in key_members(texts, marks, 3, 90, True).collect():
+        keys[row.id].add(row.key)
+    sent = len(set_keys(np.arange(148, dtype=np.uint64), 90, np.zeros(BUCKETS, np.int64)))
+    assert max(map(len, keys.values())) <= sent - common_keys(148, 90) + 1
+    assert all(keys[i] & keys[j] for i in keys for j in keys)
+
+
+def test_likely_rows_and_the_others_are_all_rows(spark):
+    rows, ids = spark.range(5000).selectExpr("id", "string(id) AS text"), spark.range(0, 5000, 70)
+    both = likely_rows(rows, ids).union(likely_rows(rows, ids, others=True))
+    assert sorted(r.id for r in both.collect()) == list(range(5000))

@@ -9,7 +9,8 @@ step pairs up all members of a group of copies:
    lack in a linked set. Linked sets always share a good part of them, unrelated
    texts hardly any: a passage that many texts have is frequent and comes last.
    Sets that share too few keys with others drop out here, before any set is
-   moved. Keys travel in packed blocks, not as a row each.
+   moved. As linked sets share several keys, each set can then give up its most
+   frequent ones. Keys travel in packed blocks, not as a row each.
 3. Within each key, every set is compared with a few leaders first, which
    settles groups of copies in linear work.
 4. Where a key still joins sets of different groups, they meet in tiles of
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_roots
@@ -146,7 +147,7 @@ def _key_blocks(size: int, lower: bool, percent: int, seen):
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow mapper from blocks of keys to those that several sets have, with these sets."""
+    """Arrow mapper from blocks of keys to those that several sets have, with these sets and their number."""
     for block in groups(batches, "block"):
         keys, sets = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in block.column(name)])
                       for name, kind in (("keys", np.uint32), ("sets", np.int64)))
@@ -162,21 +163,27 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = (np.concatenate([[False], same]) | np.concatenate([same, [False]]))[:len(keys)]
         if several.any():
             high = block.column("block")[0].as_py() << 32
-            yield pa.RecordBatch.from_arrays([pa.array(keys[several].astype(np.int64) | high), pa.array(sets[several])], ["key", "set"])
+            keys, sets = keys[several], sets[several]
+            _, at, owners = np.unique(keys, return_inverse=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64) | high), pa.array(sets), pa.array(owners[at])],
+                                             ["key", "set", "owners"])
 
 
 def key_members(texts: DataFrame, firsts: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
     """Keys with the sets that have them, without sets that share too few keys to link.
 
     ``firsts`` has the ``id``, ``n_shingles`` and ``needed`` keys of each ``set``.
-    Returns ``key``, ``id`` and ``n_shingles``.
+    A set leaves out its ``needed - 1`` most frequent keys. Linked sets have
+    ``needed`` or more in common, and all keys are ordered alike, so the rarest
+    of these stays with both. Returns ``key``, ``id`` and ``n_shingles``.
     """
     seen = texts.sparkSession.sparkContext.broadcast(bucket_counts(texts.select("text"), _shingle_buckets(size, lower)))
     shared = kept(texts.where("id IS NOT NULL").mapInArrow(_key_blocks(size, lower, percent, seen), "block long, keys binary, sets binary")
-                  .repartition("block").sortWithinPartitions("block").mapInArrow(_shared_keys, "key long, set long"), "shared-keys")
-    near = (shared.groupBy("set").agg(F.count(F.lit(1)).alias("keys")).join(firsts, "set")
-            .where("keys >= needed").select("set", "id", "n_shingles"))
-    members = kept(shared.join(near, "set").select("key", "id", "n_shingles"), "near-members")
+                  .repartition("block").sortWithinPartitions("block").mapInArrow(_shared_keys, "key long, set long, owners long"), "shared-keys")
+    own = Window.partitionBy("set")
+    ranked = shared.select("key", "set", F.row_number().over(own.orderBy(F.desc("owners"), "key")).alias("place"),
+                           F.count(F.lit(1)).over(own).alias("keys"))
+    members = kept(ranked.join(firsts, "set").where("keys >= needed AND place >= needed").select("key", "id", "n_shingles"), "near-members")
     # Near copies share many keys. Keys with the same members say the same, so one of them is enough.
     chosen = (members.groupBy("key").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
               .where("members > 1").groupBy("lead", "members", "who").agg(F.min("key").alias("key")))
@@ -243,8 +250,11 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between rows of different groups that meet in a tile."""
     dealt = (tiles.join(sets.select("id", "n_shingles", "bits"), "id").repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_tile_pairs(percent), "a long, b long").distinct())
-    both = (dealt.join(sets.select(F.col("id").alias("a"), F.col("values").alias("values_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("values").alias("values_b")), "b"))
+    dealt = kept(dealt, "likely-links")
+    # Few sets are left in such pairs, so only these are moved.
+    values = likely_rows(sets.select("id", "values"), dealt.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    both = (dealt.join(values.select(F.col("id").alias("a"), F.col("values").alias("values_a")), "a")
+            .join(values.select(F.col("id").alias("b"), F.col("values").alias("values_b")), "b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,13 +303,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = members.select("id").distinct()
     near = kept(likely_rows(texts, wanted), "near-texts")
     # Only ids that several rows have need a shuffle to leave one set each.
-    repeated = marks.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id")
+    repeated = (marks.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("id")
+                .join(wanted, "id", "left_semi"))
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        return near.join(ids, "id", "left_semi").mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
+    def sets_of(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(_sets(size, lower), "id long, values binary, bits binary")
 
-    sets = kept(sets_of(wanted.join(repeated, "id", "left_anti"))
-                .union(sets_of(wanted.join(repeated, "id", "left_semi")).dropDuplicates(["id"]))
+    sets = kept(sets_of(likely_rows(near, repeated, others=True)).union(sets_of(likely_rows(near, repeated).dropDuplicates(["id"])))
                 .withColumn("n_shingles", (F.octet_length("values") / 8).cast("long")), "shingle-sets")
 
     # Compare every member with one leader of its keys. Each further round takes new leaders in

@@ -33,14 +33,15 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
-def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``id`` may be one of ``ids``: all of these, and at most one in eight others.
+def likely_rows(rows: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
+    """Rows whose ``id`` may be one of ``ids``: all of these, and at most one in 32 others.
 
     A join with few ids would move all rows first; after this, it moves little
-    else than what it returns. Only a bitmap of a byte per id is broadcast.
+    else than what it returns. Only a bitmap of four bytes per id is broadcast.
+    With ``others``, returns exactly the rows that are left out without it.
     """
     block = 1 << 15
-    blocks = -(-8 * ids.count() // block) or 1
+    blocks = -(-32 * ids.count() // block) or 1
     spot = F.pmod(F.xxhash64("id"), F.lit(blocks * block))
     found = np.zeros((blocks, block // 8), np.uint8)
     for number, bits in (ids.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / block))
@@ -51,6 +52,6 @@ def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spots = batch.column("_spot").to_numpy()
-            yield batch.select(names).filter(pa.array((table.value[spots >> 3] >> (spots & 7) & 1).astype(bool)))
+            yield batch.select(names).filter(pa.array((table.value[spots >> 3] >> (spots & 7) & 1) != others))
 
     return rows.withColumn("_spot", spot).mapInArrow(run, rows.schema)
