success_after_failure_runs: shuffle each login without copies of its columns

Symptom: The search for successes after failed logins shuffled 51 MB for 505,044 lines, far more than it reads.
Evidence: Each row took its time along three times and its user twice, inside structs made before the shuffle, and failed logins took along an address that is never reported.
Fix: run_lengths adds such columns after the shuffle and reads the key back from the struct it is dealt out by; the query keeps addresses of successes only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 285 s, shuffle 0.53 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 159 -> 126 MB; at 6 GB of input CPU 3330 -> 958 s, shuffle 3.16 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 94 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 776 -> 321 s, shuffle 0.53 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 159 -> 126 MB.

@@ -114,33 +114,36 @@ def run_lengths(df: DataFrame, key: list[str], order: list[Column], flag: Column
     earlier, for each column in ``previous``.
     """
     value = F.lit(None).cast("string") if start_value is None else start_value
-    d, w = split_keys(df.withColumns({"_flag": F.coalesce(flag, F.lit(False)), "_value": F.struct(value.alias("v")),
-                                      "_row": F.struct(F.lit(True).alias("_any"), *previous)}), key, order, chunk)
+    d, w = split_keys(df.withColumn("_flag", F.coalesce(flag, F.lit(False))), key, order, chunk)
+    # All that can be told from a row's own columns is added once the rows are dealt out, so that it is not shuffled.
+    d = d.withColumns({c: F.col("_k")[c] for c in key})
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumns({"_stop": F.when(~F.col("_flag"), F.col("_rn")), "_prev": F.lag("_row").over(w),
-                       "_opens": F.when(F.col("_flag") & ~F.lag("_flag").over(w), F.col("_value"))})
+    opens = F.col("_flag") & ~F.lag("_flag", 1, False).over(w)
+    d = d.withColumns({"_stop": F.when(~F.col("_flag"), F.col("_rn")), "_opens": F.when(opens, F.struct(value.alias("v"))),
+                       **{f"_prev_{c}": F.lag(c).over(w) for c in previous}})
     d = d.withColumns({"_break": F.max("_stop").over(before), "_start": F.last("_opens", ignorenulls=True).over(before)})
 
     ends = (d.groupBy("_k", "_b")
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("_stop").alias("_last_stop"), F.max_by("_row", "_rn").alias("_last_row"),
-                 F.min_by("_value", "_rn").alias("_head"),
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("_stop").alias("_last_stop"),
+                 F.max_by(F.struct(F.lit(True).alias("_any"), *previous), "_rn").alias("_last_row"),
                  F.max_by("_opens", F.when(F.col("_opens").isNotNull(), F.col("_rn"))).alias("_last_opens"))
             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier_chunks()), F.lit(0)))
             .withColumn("_run", F.col("_before") - F.coalesce(
                 F.max(F.col("_before") + F.col("_last_stop")).over(earlier_chunks()), F.lit(0)))
             # Where the run that reaches the end of the chunk starts, if it starts in this chunk.
-            .withColumn("_begins", F.when(F.col("_last_stop") < F.col("_n"), F.col("_last_opens"))
-                        .when(F.col("_last_stop").isNull() & (F.col("_run") == 0), F.col("_head"))))
+            .withColumn("_begins", F.when((F.col("_last_stop") < F.col("_n")) | (F.col("_last_stop").isNull() & (F.col("_run") == 0)),
+                                          F.col("_last_opens"))))
     table = ends.select("_k", "_b", "_run", F.lag("_last_row").over(chunks()).alias("_carried_row"),
-                        F.when(F.col("_run") > 0, F.last("_begins", ignorenulls=True).over(earlier_chunks()))
-                        .otherwise(F.col("_head")).alias("_carried_start"))
+                        F.when(F.col("_run") > 0, F.last("_begins", ignorenulls=True).over(earlier_chunks())).alias("_carried_start"))
     d = join_chunks(d, table)
     inside = F.col("_break").isNotNull()
     length = F.col("_rn") - 1 + F.when(inside, -F.col("_break")).otherwise(F.col("_run"))
-    row = F.coalesce("_prev", "_carried_row")
-    d = d.withColumns({run_col: length.cast("long"), **{f"prev1_{c}": row[c] for c in previous}})
+    d = d.withColumns({run_col: length.cast("long"),
+                       **{f"prev1_{c}": F.when(F.col("_rn") > 1, F.col(f"_prev_{c}")).otherwise(F.col("_carried_row")[c])
+                          for c in previous}})
     if start_value is not None:
-        start = F.when(inside, F.col("_start")).otherwise(F.col("_carried_start"))
+        # A run that goes on from an earlier chunk started there.
+        start = F.when(inside, F.col("_start")).otherwise(F.coalesce("_carried_start", "_start"))
         d = d.withColumn(start_col, F.when(F.col(run_col) > 0, start["v"]))
-    return d.drop("_k", "_b", "_rn", "_flag", "_value", "_row", "_stop", "_prev", "_opens", "_break", "_start",
-                  "_run", "_carried_row", "_carried_start")
+    return d.drop("_k", "_b", "_rn", "_flag", "_stop", "_opens", "_break", "_start", "_run", "_carried_row", "_carried_start",
+                  *[f"_prev_{c}" for c in previous])

@@ -123,12 +123,15 @@ GUESS_WITHIN_S = 60
 
 def success_after_failure_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful logins right after three or more failures (within 60 s)."""
-    evts = events(spark, base_dir)
+    success = F.col("status") == "success"
+    # Only successes are reported, so only they need their address.
+    evts = events(spark, base_dir).select("user_id", "line_no", "ts", "is_failure", success.alias("is_success"),
+                                          F.when(success, F.col("ip")).alias("ip"))
     order = [F.col("ts"), F.col("line_no")]
     runs = run_lengths(evts, ["user_id"], order, F.col("is_failure"), "run_failures",
                        start_col="first_fail_ts", start_value=F.col("ts"), previous=("ts",), chunk=user_chunk())
     within = (F.unix_micros("ts") - F.unix_micros("prev1_ts")) <= GUESS_WITHIN_S * MICROS_PER_SECOND
-    return (runs.where((F.col("status") == "success") & (F.col("run_failures") >= GUESS_RUN) & within)
+    return (runs.where(F.col("is_success") & (F.col("run_failures") >= GUESS_RUN) & within)
             .select("user_id", F.col("line_no").alias("success_line_no"),
                     F.col("ts").alias("success_ts"), "ip", "run_failures", "first_fail_ts"))
 
