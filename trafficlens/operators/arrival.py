login_failure_runs: read the lines once less to judge late logins

Symptom: Finding runs of failed logins still took 1918 CPU seconds a GB on 505,044 lines after parsing became cheaper.
Evidence: Two stages read and parsed all lines to make the same 13 rows, the latest time in each chunk of lines, as an inner join had put an extra filter on one of them.
Fix: prefix_max_before joins the groups of chunks with a left join, so that Spark sees one table and computes it once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 275 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3924 -> 697 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.72 GB, longest task 96 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 900 -> 254 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,14 +25,16 @@ def prefix_max_before(table: DataFrame, pos: str, value: str, out_col: str,
 
     Positions are grouped ``group`` at a time: group maxima get their prefix
     in one small window, and each group's own prefix is a window partitioned
-    by group, so no single task holds a table that grows with the input.
+    by group, so no single task holds a table that grows with the input. A row
+    without a position counts as the first, but is not returned.
     """
     t = table.withColumn("_g", F.floor(F.col(pos) / F.lit(group)))
     groups = t.groupBy("_g").agg(F.max(value).alias("_gmax"))
     before_group = groups.select("_g", F.max("_gmax").over(
         Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)).alias("_gprior"))
     inside = Window.partitionBy("_g").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-    return (t.withColumn("_in", F.max(value).over(inside)).join(before_group, "_g")
+    # Each group is there. An inner join would filter one side once more, and Spark would then compute ``table`` twice.
+    return (t.withColumn("_in", F.max(value).over(inside)).join(before_group, "_g", "left").where(F.col(pos).isNotNull())
             .withColumn(out_col, F.greatest("_gprior", "_in")).drop("_g", "_in", "_gprior"))
 
 
